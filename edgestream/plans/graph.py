@@ -7,6 +7,7 @@ every twenty minutes.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,7 +153,7 @@ def upsert_edges(spark, base_dir, table_path: str | None = None) -> DataFrame:
         return snapshots.latest_edges(batch).drop("last_seq")
     try:
         current = spark.read.parquet(table_path)
-    except Exception:
+    except AnalysisException:
         current = None
     merged = snapshots.merge_edges(current, batch)
     staged = merged.checkpoint(eager=True)
@@ -181,12 +182,18 @@ def tag_daily_activity(spark, base_dir) -> DataFrame:
     return snapshots.tag_daily_activity(load_edges(spark, base_dir))
 
 
+def touch_summary(edges: DataFrame, vertex_label: str = "User", window_ms: int = 21_600_000,
+                  slide_ms: int = 7_200_000) -> DataFrame:
+    """Edges with an endpoint of ``vertex_label`` counted per window and label triple."""
+    touching = filters.filter_vertices(edges, vertex_label)
+    s = summary.edge_summary(touching, window_ms, slide_ms)
+    return s.select(*W, "src_label", "dst_label", "label", "edge_count")
+
+
 def user_touch_windows(spark, base_dir, window_ms: int = 21_600_000,
                        slide_ms: int = 7_200_000) -> DataFrame:
     """Edges touching a User per 6-hour window sliding by 2 hours, by label triple."""
-    touching = filters.filter_vertices(load_edges(spark, base_dir), "User")
-    s = summary.edge_summary(touching, window_ms, slide_ms)
-    return s.select(*W, "src_label", "dst_label", "label", "edge_count")
+    return touch_summary(load_edges(spark, base_dir), "User", window_ms, slide_ms)
 
 
 def window_components(spark, base_dir, window_ms=WINDOW_MS, slide_ms=SLIDE_MS) -> DataFrame:

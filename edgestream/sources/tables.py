@@ -16,11 +16,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same table read with Structured Streaming's file source (new files are picked up
-    as they land; progress is tracked in the query's checkpoint)."""
-    path = table_path(base_dir, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    """The same table read with Structured Streaming's file source: files of the folder named
+    like the table are picked up as they land, progress is tracked in the query's checkpoint."""
+    schema = spark.read.parquet(table_path(base_dir, name)).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(base_dir.rstrip("/"))

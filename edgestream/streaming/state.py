@@ -1,0 +1,55 @@
+"""Versioned per-micro-batch state for ``foreachBatch`` jobs.
+
+Layout under ``root``: ``state/batch_id=N`` (the job's state after batch N), ``out/batch_id=N``
+(rows emitted by batch N), ``meta/batch_id=N`` (one row: the event-time high-water mark after
+batch N).  ``meta`` is written last and marks batch N complete.  Batch N always starts from
+the latest complete batch below N, so a replay of N computes exactly what the first attempt did.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class BatchState:
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def _read(self, spark: SparkSession, path: str) -> DataFrame | None:
+        try:
+            return spark.read.parquet(path)
+        except AnalysisException:
+            return None
+
+    def previous(self, spark: SparkSession, batch_id: int) -> tuple[int | None, int | None]:
+        """(batch id, high-water mark) of the latest complete batch before ``batch_id``."""
+        meta = self._read(spark, f"{self.root}/meta")
+        if meta is None:
+            return None, None
+        row = (meta.filter(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc())
+               .select("batch_id", "max_ts").first())
+        if row is None:
+            return None, None
+        return int(row["batch_id"]), row["max_ts"]
+
+    def load(self, spark: SparkSession, batch_id: int | None) -> DataFrame | None:
+        if batch_id is None:
+            return None
+        return self._read(spark, f"{self.root}/state/batch_id={batch_id}")
+
+    def save(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/state/batch_id={batch_id}")
+
+    def emit(self, df: DataFrame, batch_id: int, name: str = "out") -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch_id={batch_id}")
+
+    def commit(self, spark: SparkSession, batch_id: int, max_ts) -> None:
+        meta = spark.createDataFrame([(max_ts,)], "max_ts long")
+        meta.write.mode("overwrite").parquet(f"{self.root}/meta/batch_id={batch_id}")
+
+    def output(self, spark: SparkSession, name: str = "out") -> DataFrame | None:
+        """Everything emitted so far, across batches."""
+        df = self._read(spark, f"{self.root}/{name}")
+        return None if df is None else df.drop("batch_id")

@@ -1,0 +1,363 @@
+"""Plain SQL (DuckDB dialect) stating what several jobs return, over the raw tables
+registered as views under their own names.  Tests run these on small data and compare them
+row for row with the Spark jobs; they are statements of the results, not how jobs run.
+
+Windows are one hour sliding by twenty minutes unless named otherwise, so every timed row
+lies in exactly three windows.
+"""
+
+# Rows of graph_edges with a time, once per window holding them.
+_GRAPH_WINDOWS = """
+w AS (
+  SELECT e.*, e.ts_ms - e.ts_ms % 1200000 - e.i * 1200000 AS window_start_ms
+  FROM (SELECT *, unnest([0, 1, 2]) AS i FROM graph_edges WHERE ts_ms IS NOT NULL) e
+)"""
+
+_COUNTS = f"""
+WITH {_GRAPH_WINDOWS},
+c AS (
+  SELECT window_start_ms, window_start_ms + 3600000 AS window_end_ms, label, src_label,
+         dst_label, count(*) AS edge_count
+  FROM w GROUP BY ALL
+)"""
+
+EDGE_SUMMARY_SQL = _COUNTS + """
+SELECT * FROM c
+"""
+
+VERTEX_SUMMARY_SQL = _COUNTS + """
+SELECT window_start_ms, window_end_ms, label, CAST(sum(n) AS BIGINT) AS vertex_count
+FROM (SELECT window_start_ms, window_end_ms, src_label AS label, edge_count AS n FROM c
+      UNION ALL
+      SELECT window_start_ms, window_end_ms, dst_label AS label, edge_count AS n FROM c)
+GROUP BY ALL
+"""
+
+RELATION_SUMMARY_SQL = _COUNTS + """
+SELECT window_start_ms, window_end_ms, label, CAST(sum(edge_count) AS BIGINT) AS edge_count
+FROM c GROUP BY ALL
+"""
+
+VERTEX_WEIGHTS_SQL = _COUNTS + """,
+k AS (
+  SELECT * FROM c
+  WHERE strpos('Author,Fans,At', label) > 0
+    AND (strpos('User', src_label) > 0 OR strpos('User', dst_label) > 0)
+)
+SELECT window_start_ms, window_end_ms, label, CAST(sum(n) AS BIGINT) AS weight
+FROM (SELECT window_start_ms, window_end_ms, src_label AS label, edge_count AS n FROM k
+      UNION ALL
+      SELECT window_start_ms, window_end_ms, dst_label AS label, edge_count AS n FROM k)
+GROUP BY ALL
+HAVING sum(n) > 0
+"""
+
+FILTER_SUMMARY_SQL = _COUNTS + """
+SELECT * FROM c
+WHERE strpos('Author,Fans', label) > 0
+  AND (strpos('User', src_label) > 0 OR strpos('User', dst_label) > 0)
+"""
+
+MERGE_RELATIONS_SQL = _COUNTS + """
+SELECT window_start_ms, window_end_ms,
+       CASE WHEN label IN ('At', 'Author') THEN 'At | Author' ELSE label END AS label,
+       CASE WHEN label = 'At' THEN dst_label ELSE src_label END AS src_label,
+       CASE WHEN label = 'At' THEN src_label ELSE dst_label END AS dst_label,
+       CAST(sum(edge_count) AS BIGINT) AS edge_count
+FROM c GROUP BY ALL
+"""
+
+SPLIT_SELF_LOOPS_SQL = _COUNTS + """,
+s AS (
+  SELECT *, CASE WHEN label = 'Fans' OR (label = 'Mentioned' AND src_label = 'Weibo')
+                 THEN src_label || '1' ELSE src_label END AS src_vertex
+  FROM c
+)
+SELECT window_start_ms, window_end_ms, vertex, CAST(sum(n) AS BIGINT) AS weight
+FROM (SELECT window_start_ms, window_end_ms, src_vertex AS vertex, edge_count AS n FROM s
+      UNION ALL
+      SELECT window_start_ms, window_end_ms, dst_label AS vertex, edge_count AS n FROM s)
+GROUP BY ALL
+HAVING sum(n) > 0
+"""
+
+SUMMARY_GRAPH_SQL = _COUNTS + """
+SELECT window_start_ms, window_end_ms, 'edge' AS kind, label, src_label, dst_label,
+       edge_count AS count
+FROM c
+UNION ALL
+SELECT window_start_ms, window_end_ms, 'vertex' AS kind, label, NULL AS src_label,
+       NULL AS dst_label, CAST(sum(n) AS BIGINT) AS count
+FROM (SELECT window_start_ms, window_end_ms, src_label AS label, edge_count AS n FROM c
+      UNION ALL
+      SELECT window_start_ms, window_end_ms, dst_label AS label, edge_count AS n FROM c)
+GROUP BY window_start_ms, window_end_ms, label
+"""
+
+GRAPH_SIZE_SQL = f"""
+WITH {_GRAPH_WINDOWS}
+SELECT window_start_ms, window_start_ms + 3600000 AS window_end_ms,
+       count(DISTINCT edge_id) AS edge_count,
+       (SELECT count(*) FROM (
+          SELECT src_label, src_id FROM w w2 WHERE w2.window_start_ms = w.window_start_ms
+          UNION
+          SELECT dst_label, dst_id FROM w w3 WHERE w3.window_start_ms = w.window_start_ms))
+         AS vertex_count,
+       count(*) AS row_count
+FROM w GROUP BY window_start_ms
+"""
+
+ENDPOINTS_SQL = """
+SELECT seq, 'source' AS role, edge_id, src_id AS vertex_id, src_label AS vertex_label, ts_ms
+FROM graph_edges
+UNION ALL
+SELECT seq, 'target' AS role, edge_id, dst_id AS vertex_id, dst_label AS vertex_label, ts_ms
+FROM graph_edges
+"""
+
+_FLAT = "seq, edge_id, label, src_id, src_label, dst_id, dst_label, ts_ms"
+
+FLATTEN_EDGES_SQL = f"SELECT {_FLAT} FROM graph_edges"
+
+FILTER_VERTICES_SQL = f"""
+SELECT {_FLAT} FROM graph_edges WHERE src_label = 'Comment' OR dst_label = 'Comment'
+"""
+
+FILTER_EDGES_SQL = f"""
+SELECT {_FLAT} FROM graph_edges WHERE label IN ('At', 'Fans')
+"""
+
+SUBGRAPH_SQL = f"""
+SELECT {_FLAT} FROM graph_edges
+WHERE label = 'Author' AND (src_label = 'Comment' OR dst_label = 'Comment')
+"""
+
+SUBGRAPH_SUBSTRING_SQL = f"""
+SELECT {_FLAT} FROM graph_edges
+WHERE strpos('At, Fans', label) > 0
+  AND (strpos('User', src_label) > 0 OR strpos('User', dst_label) > 0)
+"""
+
+SLIDING_WINDOWS_SQL = f"""
+WITH {_GRAPH_WINDOWS}
+SELECT window_start_ms, window_start_ms + 3600000 AS window_end_ms, seq, edge_id, label, ts_ms
+FROM w
+"""
+
+BATCH_FRAMES_SQL = f"""
+WITH {_GRAPH_WINDOWS},
+latest AS (
+  SELECT window_start_ms, edge_id, arg_max(seq, (ts_ms, seq)) AS seq, max(ts_ms) AS ts_ms
+  FROM w GROUP BY ALL
+)
+SELECT window_start_ms, window_start_ms + 3600000 AS window_end_ms, edge_id,
+       CAST((row_number() OVER (PARTITION BY window_start_ms ORDER BY ts_ms, seq, edge_id) - 1)
+            // 50 AS BIGINT) AS frame_no
+FROM latest
+"""
+
+BUSIEST_VERTICES_SQL = f"""
+WITH {_GRAPH_WINDOWS},
+o AS (
+  SELECT window_start_ms, label, id, count(*) AS occurrences
+  FROM (SELECT window_start_ms, src_label AS label, src_id AS id FROM w
+        UNION ALL SELECT window_start_ms, dst_label, dst_id FROM w)
+  GROUP BY ALL
+), r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY window_start_ms
+                                    ORDER BY occurrences DESC, label, id) AS INTEGER) AS rank
+  FROM o
+)
+SELECT window_start_ms, window_start_ms + 3600000 AS window_end_ms, rank, label, id, occurrences
+FROM r WHERE rank <= 10
+"""
+
+TAG_DAILY_ACTIVITY_SQL = """
+SELECT ts_ms - ts_ms % 86400000 AS day_start_ms, dst_id AS tag_id, count(*) AS edges,
+       count(DISTINCT src_id) AS posts
+FROM graph_edges
+WHERE label = 'BelongTo' AND dst_label = 'Tag' AND ts_ms IS NOT NULL
+GROUP BY ALL
+"""
+
+USER_TOUCH_WINDOWS_SQL = """
+SELECT window_start_ms, window_start_ms + 21600000 AS window_end_ms, src_label, dst_label, label,
+       count(*) AS edge_count
+FROM (
+  SELECT e.*, e.ts_ms - e.ts_ms % 7200000 - e.i * 7200000 AS window_start_ms
+  FROM (SELECT *, unnest([0, 1, 2]) AS i FROM graph_edges
+        WHERE ts_ms IS NOT NULL AND (src_label = 'User' OR dst_label = 'User')) e
+)
+GROUP BY ALL
+"""
+
+LATE_EDGES_SQL = """
+WITH m AS (
+  SELECT seq, edge_id, ts_ms,
+         max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           - 60000 AS watermark_ms
+  FROM graph_edges
+)
+SELECT seq, edge_id, ts_ms, watermark_ms, watermark_ms - ts_ms AS lateness_ms
+FROM m WHERE ts_ms IS NOT NULL AND ts_ms < watermark_ms
+"""
+
+# Rows kept by a stream with a 7-hour event-time delay, and the windows it has closed.
+_KEPT_WINDOWS = """
+WITH m AS (
+  SELECT *, max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+              AS seen
+  FROM graph_edges
+), kept AS (
+  SELECT * FROM m WHERE ts_ms IS NOT NULL AND (seen IS NULL OR ts_ms >= seen - 25200000)
+), w AS (
+  SELECT e.*, e.ts_ms - e.ts_ms % 1200000 - e.i * 1200000 AS window_start_ms
+  FROM (SELECT *, unnest([0, 1, 2]) AS i FROM kept) e
+), c AS (
+  SELECT window_start_ms, window_start_ms + 3600000 AS window_end_ms, label, src_label,
+         dst_label, count(*) AS edge_count
+  FROM w
+  WHERE window_start_ms + 3600000 <= (SELECT max(ts_ms) FROM graph_edges) - 25200000
+  GROUP BY ALL
+)"""
+
+CLOSED_WINDOWS_SQL = _KEPT_WINDOWS + """
+SELECT * FROM c
+"""
+
+STREAM_VERTEX_WEIGHTS_SQL = _KEPT_WINDOWS + """,
+k AS (
+  SELECT * FROM c
+  WHERE strpos('Author,Fans,At', label) > 0
+    AND (strpos('User', src_label) > 0 OR strpos('User', dst_label) > 0)
+)
+SELECT window_start_ms, window_end_ms, label, CAST(sum(n) AS BIGINT) AS weight
+FROM (SELECT window_start_ms, window_end_ms, src_label AS label, edge_count AS n FROM k
+      UNION ALL
+      SELECT window_start_ms, window_end_ms, dst_label AS label, edge_count AS n FROM k)
+GROUP BY ALL
+HAVING sum(n) > 0
+"""
+
+# Control messages decoded: sizes in ms (null when unreadable), validity, settings.
+_CONTROLS = r"""
+WITH j AS (
+  SELECT msg_id, value, arrival_ts,
+         CASE WHEN json_valid(value) AND try(json_type(value)) = 'OBJECT' THEN value END AS obj
+  FROM control_messages
+), f AS (
+  SELECT *, obj IS NOT NULL AS is_object,
+         json_extract_string(obj, '$.windowSize') AS ws,
+         json_extract_string(obj, '$.slideSize') AS ss,
+         json_extract_string(obj, '$.vertexLabel') AS vl,
+         json_extract_string(obj, '$.edgeLabel') AS el,
+         json_extract_string(obj, '$.withGrouping') AS wg,
+         json_extract_string(obj, '$.timestamp') AS ts
+  FROM j
+), d AS (
+  SELECT *,
+    CASE WHEN regexp_matches(ws, '^[+-]?[0-9]+\.[A-Za-z]+$') THEN
+      CASE lower(regexp_extract(ws, '\.([A-Za-z]+)$', 1))
+        WHEN 'nanoseconds' THEN TRY_CAST(regexp_extract(ws, '^([+-]?[0-9]+)', 1) AS BIGINT) // 1000000
+        WHEN 'microseconds' THEN TRY_CAST(regexp_extract(ws, '^([+-]?[0-9]+)', 1) AS BIGINT) // 1000
+        WHEN 'milliseconds' THEN TRY_CAST(regexp_extract(ws, '^([+-]?[0-9]+)', 1) AS BIGINT)
+        WHEN 'seconds' THEN TRY_CAST(regexp_extract(ws, '^([+-]?[0-9]+)', 1) AS BIGINT) * 1000
+        WHEN 'minutes' THEN TRY_CAST(regexp_extract(ws, '^([+-]?[0-9]+)', 1) AS BIGINT) * 60000
+        WHEN 'hours' THEN TRY_CAST(regexp_extract(ws, '^([+-]?[0-9]+)', 1) AS BIGINT) * 3600000
+        WHEN 'days' THEN TRY_CAST(regexp_extract(ws, '^([+-]?[0-9]+)', 1) AS BIGINT) * 86400000
+      END END AS w_ms,
+    CASE WHEN regexp_matches(ss, '^[+-]?[0-9]+\.[A-Za-z]+$') THEN
+      CASE lower(regexp_extract(ss, '\.([A-Za-z]+)$', 1))
+        WHEN 'nanoseconds' THEN TRY_CAST(regexp_extract(ss, '^([+-]?[0-9]+)', 1) AS BIGINT) // 1000000
+        WHEN 'microseconds' THEN TRY_CAST(regexp_extract(ss, '^([+-]?[0-9]+)', 1) AS BIGINT) // 1000
+        WHEN 'milliseconds' THEN TRY_CAST(regexp_extract(ss, '^([+-]?[0-9]+)', 1) AS BIGINT)
+        WHEN 'seconds' THEN TRY_CAST(regexp_extract(ss, '^([+-]?[0-9]+)', 1) AS BIGINT) * 1000
+        WHEN 'minutes' THEN TRY_CAST(regexp_extract(ss, '^([+-]?[0-9]+)', 1) AS BIGINT) * 60000
+        WHEN 'hours' THEN TRY_CAST(regexp_extract(ss, '^([+-]?[0-9]+)', 1) AS BIGINT) * 3600000
+        WHEN 'days' THEN TRY_CAST(regexp_extract(ss, '^([+-]?[0-9]+)', 1) AS BIGINT) * 86400000
+      END END AS s_ms
+  FROM f
+), r AS (
+  SELECT *,
+    CASE WHEN NOT is_object THEN 'bad_json'
+         WHEN (ws IS NOT NULL AND (w_ms IS NULL OR w_ms < 1))
+           OR (ss IS NOT NULL AND (s_ms IS NULL OR s_ms < 1)) THEN 'bad_size' END AS reason
+  FROM d
+), h AS (
+  SELECT msg_id AS seq,
+         coalesce(CASE WHEN regexp_matches(ts, '^-?[0-9]+$') THEN TRY_CAST(ts AS BIGINT) END,
+                  epoch_ms(arrival_ts)) AS valid_from_ms,
+         coalesce(w_ms, 30000) AS window_ms, coalesce(s_ms, 10000) AS slide_ms,
+         vl AS vertex_filter, el AS edge_filter,
+         coalesce(lower(wg) = 'true', false) AS with_grouping
+  FROM r WHERE reason IS NULL
+), hist AS (
+  SELECT seq, valid_from_ms,
+         lead(valid_from_ms) OVER (ORDER BY valid_from_ms, seq) AS valid_to_ms,
+         window_ms, slide_ms, vertex_filter, edge_filter, with_grouping
+  FROM h
+)"""
+
+CONTROL_HISTORY_SQL = _CONTROLS + """
+SELECT * FROM hist
+"""
+
+CONTROL_REJECTS_SQL = _CONTROLS + """
+SELECT msg_id, value, reason FROM r WHERE reason IS NOT NULL
+"""
+
+CONTROL_EPOCHS_SQL = _CONTROLS + """,
+p AS (
+  SELECT seq, valid_from_ms,
+         window_ms <> lag(window_ms, 1, 30000) OVER o
+           OR slide_ms <> lag(slide_ms, 1, 10000) OVER o
+           OR with_grouping <> lag(with_grouping, 1, false) OVER o AS changed
+  FROM hist
+  WINDOW o AS (ORDER BY valid_from_ms, seq)
+)
+SELECT seq, valid_from_ms, changed,
+       CAST(sum(CASE WHEN changed THEN 1 ELSE 0 END)
+            OVER (ORDER BY valid_from_ms, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+            AS BIGINT) AS epoch
+FROM p
+"""
+
+MODE_RUNS_SQL = _CONTROLS + """,
+p AS (
+  SELECT seq, valid_from_ms, with_grouping,
+         with_grouping <> lag(with_grouping, 1, false) OVER (ORDER BY valid_from_ms, seq)
+           AS flipped
+  FROM hist
+)
+SELECT seq, with_grouping, flipped,
+       CAST(sum(CASE WHEN flipped THEN 1 ELSE 0 END)
+            OVER (ORDER BY valid_from_ms, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+            AS BIGINT) AS run_no
+FROM p
+"""
+
+SOCIAL_REJECTS_SQL = """
+WITH j AS (
+  SELECT record_id, value,
+         CASE WHEN json_valid(value) AND try(json_type(value)) = 'OBJECT' THEN value END AS obj
+  FROM social_messages
+), r AS (
+  SELECT record_id, value,
+    CASE
+      WHEN obj IS NULL THEN 'bad_json'
+      WHEN json_extract_string(obj, '$.label') IS NULL
+        OR json_extract_string(obj, '$.label') NOT IN
+           ('Author', 'At', 'Fans', 'ReplyOf', 'Mentioned', 'BelongTo') THEN 'bad_label'
+      WHEN coalesce(json_type(obj, '$.source'), '') <> 'OBJECT'
+        OR coalesce(json_type(obj, '$.target'), '') <> 'OBJECT'
+        OR json_extract_string(obj, '$.source.id') IS NULL
+        OR json_extract_string(obj, '$.target.id') IS NULL THEN 'bad_endpoint'
+      WHEN json_extract_string(obj, '$.timestamp') IS NULL
+        OR NOT regexp_matches(json_extract_string(obj, '$.timestamp'), '^-?[0-9]+$')
+        OR TRY_CAST(json_extract_string(obj, '$.timestamp') AS BIGINT) IS NULL
+        THEN 'bad_time'
+    END AS reason
+  FROM j
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""

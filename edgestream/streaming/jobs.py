@@ -2,7 +2,9 @@
 
 Every job keeps its checkpoint and state under a fresh folder in the shared folder named by
 ``spark.checkpoint.dir`` (or under ``root`` when given), so the same call can be stopped and
-started again with that ``root`` to resume.  Each returns the job's final output table.
+started again with that ``root`` to resume.  ``source`` replaces the default input (the
+table's file stream) with any streaming DataFrame of the same layout, e.g. a Kafka topic
+read with ``edgestream.sources.topics.read_kafka``.  Each returns the job's output table.
 """
 
 from __future__ import annotations
@@ -51,21 +53,28 @@ def window_count_job(root: str, window_ms: int = WINDOW_MS, slide_ms: int = SLID
         finish=finish or (lambda closed: closed))
 
 
-def _run_closed(spark, base_dir, table: str, job: ClosedWindowJob, name: str) -> DataFrame:
-    run_to_end(stream_table(spark, base_dir, table), job.process, f"{job.root}/checkpoint", name)
+def _source(spark, base_dir, table, source):
+    return source if source is not None else stream_table(spark, base_dir, table)
+
+
+def _run_closed(spark, base_dir, table: str, job: ClosedWindowJob,
+                source: DataFrame | None = None) -> DataFrame:
+    run_to_end(_source(spark, base_dir, table, source), job.process, f"{job.root}/checkpoint")
     return job.state.output(spark)
 
 
-def closed_windows(spark, base_dir, root: str | None = None, window_ms: int = WINDOW_MS,
+def closed_windows(spark, base_dir, root: str | None = None,
+        source: DataFrame | None = None, window_ms: int = WINDOW_MS,
                    slide_ms: int = SLIDE_MS, delay_ms: int = DELAY_MS) -> DataFrame:
     """Edge counts per window and label triple, emitted once per closed window; rows dropped
     as late are written to ``<root>/late``."""
     job = window_count_job(_root(spark, "closed_windows", root), window_ms, slide_ms, delay_ms)
-    out = _run_closed(spark, base_dir, "graph_edges", job, None)
+    out = _run_closed(spark, base_dir, "graph_edges", job, source)
     return out.select(*W, *TRIPLE, "edge_count")
 
 
-def stream_vertex_weights(spark, base_dir, root: str | None = None, vertex_text: str = "User",
+def stream_vertex_weights(spark, base_dir, root: str | None = None,
+        source: DataFrame | None = None, vertex_text: str = "User",
                           edge_text: str = "Author,Fans,At", window_ms: int = WINDOW_MS,
                           slide_ms: int = SLIDE_MS, delay_ms: int = DELAY_MS) -> DataFrame:
     """Vertex-label weights of filtered summary rows, once per closed window."""
@@ -73,7 +82,7 @@ def stream_vertex_weights(spark, base_dir, root: str | None = None, vertex_text:
         return summary.vertex_weights(summary.filter_summary(closed, vertex_text, edge_text))
     job = window_count_job(_root(spark, "stream_vertex_weights", root), window_ms, slide_ms,
                            delay_ms, finish)
-    return _run_closed(spark, base_dir, "graph_edges", job, None).select(*W, "label", "weight")
+    return _run_closed(spark, base_dir, "graph_edges", job, source).select(*W, "label", "weight")
 
 
 SNAP = ["seq", "label", "src_id", "src_label", "dst_id", "dst_label", "ts_ms", "props"]
@@ -91,21 +100,23 @@ def _snapshot_merge(rows):
     return rows.groupBy(*W, "edge_id").agg(F.max_by("r", F.struct("r.ts_ms", "r.seq")).alias("r"))
 
 
-def stream_snapshot_edges(spark, base_dir, root: str | None = None, window_ms: int = WINDOW_MS,
+def stream_snapshot_edges(spark, base_dir, root: str | None = None,
+        source: DataFrame | None = None, window_ms: int = WINDOW_MS,
                           slide_ms: int = SLIDE_MS, delay_ms: int = DELAY_MS) -> DataFrame:
     """Each closed window's distinct edges at their latest version."""
     job = ClosedWindowJob(
         root=_root(spark, "stream_snapshot_edges", root), order_col="seq", delay_ms=delay_ms,
         partial=_snapshot_partial(window_ms, slide_ms), merge=_snapshot_merge,
         finish=lambda c: c.select(*W, "edge_id", *[F.col(f"r.{x}").alias(x) for x in SNAP]))
-    return _run_closed(spark, base_dir, "graph_edges", job, None)
+    return _run_closed(spark, base_dir, "graph_edges", job, source)
 
 
 ROW = ["edge_id", "seq", "label", "src_id", "src_label", "dst_id", "dst_label", "ts_ms", "props",
        "src_props", "dst_props"]
 
 
-def publish_frames(spark, base_dir, root: str | None = None, window_ms: int = WINDOW_MS,
+def publish_frames(spark, base_dir, root: str | None = None,
+        source: DataFrame | None = None, window_ms: int = WINDOW_MS,
                    slide_ms: int = SLIDE_MS, delay_ms: int = DELAY_MS,
                    frame_size: int = frames.FRAME_SIZE) -> DataFrame:
     """Rendered frames of closed windows, published once each to ``<root>/out``.
@@ -120,11 +131,12 @@ def publish_frames(spark, base_dir, root: str | None = None, window_ms: int = WI
         partial=lambda rows: assign_windows(rows.select(*ROW), window_ms, slide_ms),
         merge=lambda rows: rows,
         finish=lambda closed: frames.render_windowed(closed, frame_size, version))
-    return _run_closed(spark, base_dir, "graph_edges", job, None).select(
+    return _run_closed(spark, base_dir, "graph_edges", job, source).select(
         *W, "frame_no", "edge_total", "vertex_total", "payload")
 
 
-def social_summary_stream(spark, base_dir, root: str | None = None, window_ms: int = WINDOW_MS,
+def social_summary_stream(spark, base_dir, root: str | None = None,
+        source: DataFrame | None = None, window_ms: int = WINDOW_MS,
                           slide_ms: int = SLIDE_MS, delay_ms: int = DELAY_MS,
                           controls: DataFrame | None = None) -> DataFrame:
     """The controlled social summary, once per closed window, from the message topic.
@@ -144,42 +156,46 @@ def social_summary_stream(spark, base_dir, root: str | None = None, window_ms: i
         return summary.split_summary_sources(merged)
     job = window_count_job(_root(spark, "social_summary_stream", root), window_ms, slide_ms,
                            delay_ms, finish, order_col="record_id", prepare=social.social_edges)
-    out = _run_closed(spark, base_dir, "social_messages", job, None)
+    out = _run_closed(spark, base_dir, "social_messages", job, source)
     return out.select(*W, *TRIPLE, "edge_count")
 
 
-def _run_ingest(spark, base_dir, table, process, root):
-    run_to_end(stream_table(spark, base_dir, table), process, f"{root}/checkpoint")
+def _run_ingest(spark, base_dir, table, process, root, source=None):
+    run_to_end(_source(spark, base_dir, table, source), process, f"{root}/checkpoint")
 
 
-def stream_social_ingest(spark, base_dir, root: str | None = None) -> DataFrame:
+def stream_social_ingest(spark, base_dir, root: str | None = None,
+        source: DataFrame | None = None) -> DataFrame:
     """The social topic decoded continuously into ``<root>/out`` (edges) and ``<root>/rejects``."""
     root = _root(spark, "stream_social_ingest", root)
-    _run_ingest(spark, base_dir, "social_messages", ingest.social_ingest(root), root)
+    _run_ingest(spark, base_dir, "social_messages", ingest.social_ingest(root), root, source)
     out = spark.read.parquet(f"{root}/out")
     return out.select("record_id", "edge_id", "label", "src_id", "src_label", "dst_id",
                       "dst_label", "ts_ms")
 
 
-def stream_trip_ingest(spark, base_dir, root: str | None = None) -> DataFrame:
+def stream_trip_ingest(spark, base_dir, root: str | None = None,
+        source: DataFrame | None = None) -> DataFrame:
     """Trip lines turned continuously into trip edges (``<root>/out``) and rejects."""
     root = _root(spark, "stream_trip_ingest", root)
-    _run_ingest(spark, base_dir, "trip_lines", ingest.trip_ingest(root), root)
+    _run_ingest(spark, base_dir, "trip_lines", ingest.trip_ingest(root), root, source)
     out = spark.read.parquet(f"{root}/out")
     return out.select("line_id", "label", "src_label", "dst_id", "dst_label", "ts_ms")
 
 
-def stream_control_ingest(spark, base_dir, root: str | None = None) -> DataFrame:
+def stream_control_ingest(spark, base_dir, root: str | None = None,
+        source: DataFrame | None = None) -> DataFrame:
     """Control messages appended continuously to the controls history (``<root>/controls``)."""
     root = _root(spark, "stream_control_ingest", root)
-    _run_ingest(spark, base_dir, "control_messages", ingest.control_ingest(root), root)
+    _run_ingest(spark, base_dir, "control_messages", ingest.control_ingest(root), root, source)
     return spark.read.parquet(f"{root}/controls")
 
 
-def stream_upsert_edges(spark, base_dir, root: str | None = None) -> DataFrame:
+def stream_upsert_edges(spark, base_dir, root: str | None = None,
+        source: DataFrame | None = None) -> DataFrame:
     """The edge stream merged batch by batch into the current edges table."""
     root = _root(spark, "stream_upsert_edges", root)
-    _run_ingest(spark, base_dir, "graph_edges", ingest.upsert_ingest(root), root)
+    _run_ingest(spark, base_dir, "graph_edges", ingest.upsert_ingest(root), root, source)
     return ingest.current_table(spark, root).drop("last_seq")
 
 

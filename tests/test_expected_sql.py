@@ -1,0 +1,50 @@
+"""Jobs compared row for row with the SQL statements of their results."""
+
+import pytest
+
+from edgestream.plans import controlled, expected_sql as sql, graph, social
+from edgestream.streaming import jobs
+
+from .helpers import bag, duck_rows
+
+CASES = {
+    "edge_summary": (graph.edge_summary, sql.EDGE_SUMMARY_SQL),
+    "vertex_summary": (graph.vertex_summary, sql.VERTEX_SUMMARY_SQL),
+    "relation_summary": (graph.relation_summary, sql.RELATION_SUMMARY_SQL),
+    "vertex_weights": (graph.vertex_weights, sql.VERTEX_WEIGHTS_SQL),
+    "merge_relations": (graph.merge_relations, sql.MERGE_RELATIONS_SQL),
+    "split_self_loops": (graph.split_self_loops, sql.SPLIT_SELF_LOOPS_SQL),
+    "summary_graph": (graph.summary_graph, sql.SUMMARY_GRAPH_SQL),
+    "filter_summary": (graph.filter_summary, sql.FILTER_SUMMARY_SQL),
+    "graph_size": (graph.graph_size, sql.GRAPH_SIZE_SQL),
+    "endpoints": (graph.endpoints, sql.ENDPOINTS_SQL),
+    "flatten_edges": (graph.flatten_edges, sql.FLATTEN_EDGES_SQL),
+    "filter_vertices": (graph.filter_vertices, sql.FILTER_VERTICES_SQL),
+    "filter_edges": (graph.filter_edges, sql.FILTER_EDGES_SQL),
+    "subgraph": (graph.subgraph, sql.SUBGRAPH_SQL),
+    "subgraph_substring": (graph.subgraph_substring, sql.SUBGRAPH_SUBSTRING_SQL),
+    "sliding_windows": (graph.sliding_windows, sql.SLIDING_WINDOWS_SQL),
+    "batch_frames": (graph.batch_frames, sql.BATCH_FRAMES_SQL),
+    "busiest_vertices": (graph.busiest_vertices, sql.BUSIEST_VERTICES_SQL),
+    "tag_daily_activity": (graph.tag_daily_activity, sql.TAG_DAILY_ACTIVITY_SQL),
+    "user_touch_windows": (graph.user_touch_windows, sql.USER_TOUCH_WINDOWS_SQL),
+    "late_edges": (graph.late_edges, sql.LATE_EDGES_SQL),
+    "closed_windows": (jobs.closed_windows, sql.CLOSED_WINDOWS_SQL),
+    "stream_vertex_weights": (jobs.stream_vertex_weights, sql.STREAM_VERTEX_WEIGHTS_SQL),
+    "control_history": (controlled.control_history, sql.CONTROL_HISTORY_SQL),
+    "control_rejects": (controlled.control_rejects, sql.CONTROL_REJECTS_SQL),
+    "control_epochs": (controlled.control_epochs, sql.CONTROL_EPOCHS_SQL),
+    "mode_runs": (controlled.mode_runs, sql.MODE_RUNS_SQL),
+    "social_rejects": (social.social_rejects, sql.SOCIAL_REJECTS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("data", ["small_dir", "odd_dir"])
+def test_job_matches_sql(spark, request, name, data):
+    data_dir = request.getfixturevalue(data)
+    job, statement = CASES[name]
+    df = job(spark, data_dir)
+    cols, rows = duck_rows(data_dir, statement)
+    assert df.columns == cols
+    assert bag(df.collect()) == bag(rows)

@@ -69,3 +69,18 @@ def frame_json(vertices: Column, edges: Column, version: Column, timestamp: Colu
     return F.to_json(F.struct(vertices.alias("vertices"), edges.alias("edges"),
                               version.alias("version"), styles_column().alias("styles"),
                               timestamp.alias("timestamp")), JSON_OPTS)
+
+
+def frame_head(vertices: Column, edges: Column, version: Column) -> Column:
+    """Frame document without its closing time: ``{"vertices":..,"edges":..,"version":..,
+    "styles":..`` as text, to be completed by ``frame_with_time``."""
+    doc = F.to_json(F.struct(vertices.alias("vertices"), edges.alias("edges"),
+                             version.alias("version"), styles_column().alias("styles")),
+                    JSON_OPTS)
+    return F.regexp_replace(doc, "}$", "")
+
+
+def frame_with_time(head: Column, timestamp: Column) -> Column:
+    """Close a ``frame_head`` with the frame's ``timestamp`` (null prints as null)."""
+    return F.concat(head, F.lit(',"timestamp":'), F.coalesce(timestamp.cast("string"),
+                                                              F.lit("null")), F.lit("}"))

@@ -36,9 +36,15 @@ def ordered_position(df: DataFrame, group_cols: list[str], order_cols: list[str]
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1)
     stats = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    out = numbered.join(stats.drop("_n"), ["_part", *group_cols])
+    stats = stats.drop("_n").select(*[F.col(c).alias(f"_s{i}") for i, c in
+                                      enumerate(["_part", *group_cols])], "_first", "_offset")
+    # null-safe on the group columns: a null group value is a group of its own
+    cond = [numbered[c].eqNullSafe(stats[f"_s{i}"]) for i, c in
+            enumerate(["_part", *group_cols])]
+    out = numbered.join(stats, cond)
     out = out.withColumn(name, (F.col("_offset") + F.col("_local") - F.col("_first")).cast("long"))
-    return out.drop("_part", "_local", "_first", "_offset")
+    return out.drop("_part", "_local", "_first", "_offset",
+                    *[f"_s{i}" for i in range(len(group_cols) + 1)])
 
 
 def running_max_before(df: DataFrame, order_col: str, value_col: str, name: str,

@@ -17,7 +17,7 @@ from ..operators import filters, frames, snapshots, summary
 from ..operators.edges import EdgeSpec, map_records
 from ..sources import social
 from ..sources.controls import control_history
-from ..sources.tables import read_table
+from ..sources.tables import read_table, spread
 from .feeds import controlled_feed
 
 WINDOW_MS = 3_600_000
@@ -27,7 +27,7 @@ TRIPLE = ["label", "src_label", "dst_label"]
 
 
 def load_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "social_messages")
+    return spread(read_table(spark, base_dir, "social_messages"))
 
 
 def load_edges(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,12 +75,11 @@ def dedup_social_edges(spark, base_dir) -> DataFrame:
 def post_mapping_specs() -> list[EdgeSpec]:
     """Example user mapping: every message with a relation gives its edge and, for posts
     authored by a user, a reverse ``AuthoredBy`` edge; messages with no ids give nothing."""
-    m = F.from_json(F.col("value"), "id STRING, label STRING, source STRING, target STRING, "
+    m = F.from_json(F.col("value"), "id STRING, label STRING, source STRUCT<id: STRING, "
+                                    "label: STRING>, target STRUCT<id: STRING, label: STRING>, "
                                     "timestamp STRING")
-    src = F.get_json_object(m["source"], "$.id")
-    dst = F.get_json_object(m["target"], "$.id")
-    src_label = F.get_json_object(m["source"], "$.label")
-    dst_label = F.get_json_object(m["target"], "$.label")
+    src, src_label = m["source"]["id"], m["source"]["label"]
+    dst, dst_label = m["target"]["id"], m["target"]["label"]
     ts = m["timestamp"].try_cast("long")
     ok = src.isNotNull() & dst.isNotNull() & m["label"].isNotNull()
     return [
@@ -157,17 +156,11 @@ def social_snapshots(spark, base_dir, window_ms=WINDOW_MS, slide_ms=SLIDE_MS) ->
 
 
 def snapshot_frames(snap: DataFrame, frame_size: int = 50, version=None) -> DataFrame:
-    """Window snapshots rendered as frames of at most ``frame_size`` edges."""
-    framed = frames.cut_frames(snap, frame_size)
-    occ = snap.select(*W, "ts_ms", "seq", F.inline(F.array(
-        F.struct(F.lit(0).alias("role"), F.col("src_label").alias("label"),
-                 F.col("src_id").alias("id"), F.col("src_props").alias("props")),
-        F.struct(F.lit(1).alias("role"), F.col("dst_label").alias("label"),
-                 F.col("dst_id").alias("id"), F.col("dst_props").alias("props")))))
-    props = occ.groupBy(*W, "label", "id").agg(
-        F.max_by("props", F.struct("ts_ms", "seq", "role")).alias("props"))
-    version = version if version is not None else F.lit("snapshot")
-    return frames.render_window_frames(framed, props, version)
+    """Window snapshots (as ``controlled_snapshots`` makes them) rendered as frames of at
+    most ``frame_size`` edges."""
+    details = snap.select(*frames.DETAIL_COLUMNS).dropDuplicates(["seq"])
+    return frames.render_snapshots(snap.select(*W, *frames.KEY_COLUMNS), details, tuple(W),
+                                   frame_size, version if version is not None else F.lit("snapshot"))
 
 
 def social_batches(spark, base_dir, raw_frame_size: int = 50,
@@ -180,28 +173,20 @@ def social_batches(spark, base_dir, raw_frame_size: int = 50,
     grouped rows never share a frame because the run number is part of the frame key.
     """
     history = ctl.mode_runs(load_history(spark, base_dir))
-    stamped = filters.controlled_subgraph(
-        ctl.attach_controls(load_edges(spark, base_dir), history, extra=["run_no"]))
+    edges = load_edges(spark, base_dir)
+    narrow = edges.select(*frames.KEY_COLUMNS, "label")
+    stamped = filters.controlled_subgraph(ctl.attach_controls(narrow, history, extra=["run_no"]))
     stamped = stamped.withColumn("run_no", F.coalesce(F.col("run_no").cast("long"), F.lit(0)))
+    stamped = stamped.withColumn("version", version_text(
+        F.col("window_ms"), F.col("slide_ms"), F.col("vertex_filter"), F.col("edge_filter"),
+        F.col("with_grouping")))
+    # the narrow stamped edges feed three branches; cut the lineage once instead of decoding
+    # the messages for each of them
+    stamped = stamped.checkpoint(eager=True)
     win = assign_windows(stamped, F.col("window_ms"), F.col("slide_ms"))
     group = (*W, "run_no", "with_grouping", "version")
-    win = win.withColumn("version", version_text(F.col("window_ms"), F.col("slide_ms"),
-                                                 F.col("vertex_filter"), F.col("edge_filter"),
-                                                 F.col("with_grouping")))
-    rest = ["label", "src_id", "src_label", "dst_id", "dst_label", "ts_ms", "seq", "props",
-            "src_props", "dst_props"]
-    raw = win.filter(~F.col("with_grouping")).groupBy(*group, "edge_id").agg(
-        F.max_by(F.struct(*rest), F.struct("ts_ms", "seq")).alias("_r")).select(
-        *group, "edge_id", *[F.col(f"_r.{c}").alias(c) for c in rest])
-    raw_framed = frames.cut_frames(raw, raw_frame_size, group=group)
-    occ = raw.select(*group, "ts_ms", "seq", F.inline(F.array(
-        F.struct(F.lit(0).alias("role"), F.col("src_label").alias("label"),
-                 F.col("src_id").alias("id"), F.col("src_props").alias("props")),
-        F.struct(F.lit(1).alias("role"), F.col("dst_label").alias("label"),
-                 F.col("dst_id").alias("id"), F.col("dst_props").alias("props")))))
-    props = occ.groupBy(*group, "label", "id").agg(
-        F.max_by("props", F.struct("ts_ms", "seq", "role")).alias("props"))
-    raw_out = frames.render_window_frames(raw_framed, props, F.col("version"), group=group)
+    raw_keys = win.filter(~F.col("with_grouping")).select(*group, *frames.KEY_COLUMNS)
+    raw_out = frames.render_snapshots(raw_keys, edges, group, raw_frame_size, F.col("version"))
     counts = win.filter(F.col("with_grouping")).groupBy(*group, *TRIPLE).agg(
         F.count(F.lit(1)).alias("edge_count"))
     label_edges = counts.select(

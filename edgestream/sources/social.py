@@ -29,12 +29,18 @@ TYPE_PROPERTIES = {
 CORRUPT = "_corrupt_record"
 _OPTS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
 
-MESSAGE_SCHEMA = T.StructType(
+ENDPOINT_FIELDS = ["id", "label", "name", "city", "gender", "age", "agent", "desc"]
+ENDPOINT_TYPE = T.StructType([T.StructField(n, T.StringType()) for n in ENDPOINT_FIELDS])
+
+# One parse of the whole message, endpoints as objects.  A message whose endpoint is not an
+# object does not fit this schema and is parsed again, flat, only to tell its reason.
+NESTED_SCHEMA = T.StructType(
+    [T.StructField(n, T.StringType()) for n in ["id", "label", "remark"]]
+    + [T.StructField("source", ENDPOINT_TYPE), T.StructField("target", ENDPOINT_TYPE)]
+    + [T.StructField(n, T.StringType()) for n in ["timestamp", CORRUPT]])
+FLAT_SCHEMA = T.StructType(
     [T.StructField(n, T.StringType()) for n in
      ["id", "label", "remark", "source", "target", "timestamp", CORRUPT]])
-ENDPOINT_SCHEMA = T.StructType(
-    [T.StructField(n, T.StringType()) for n in
-     ["id", "label", "name", "city", "gender", "age", "agent", "desc", CORRUPT]])
 
 EDGE_COLUMNS = ["record_id", "edge_id", "label", "remark", "src_id", "src_label", "dst_id",
                 "dst_label", "ts_ms", "seq", "props", "src_props", "dst_props"]
@@ -68,41 +74,47 @@ def _typed_props(endpoint: Column, vtype: Column) -> Column:
     return F.when(vtype == "Tag", pick(TYPE_PROPERTIES["Tag"])).otherwise(out)
 
 
-def _is_object_with_id(endpoint: Column) -> Column:
-    return endpoint.isNotNull() & endpoint[CORRUPT].isNull() & endpoint["id"].isNotNull()
+def _has_id(endpoint: Column) -> Column:
+    return endpoint.isNotNull() & endpoint["id"].isNotNull()
+
+
+def _bad_label(label: Column) -> Column:
+    return label.isNull() | ~label.isin(RELATIONS)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Every message with its decoded edge columns and ``reason`` (null when valid).
 
     ``messages`` needs ``record_id`` and ``value``.  Reasons, first that applies:
-    bad_json, bad_label, bad_endpoint, bad_time.
+    bad_json, bad_label, bad_endpoint, bad_time.  Each value is parsed once; only values
+    that do not fit the message layout are parsed a second time to tell why.
     """
-    msg = F.from_json(F.col("value"), MESSAGE_SCHEMA, _OPTS)
-    df = messages.select("record_id", "value", msg.alias("m"))
-    df = df.select(
-        "record_id", "value", "m",
-        F.from_json(F.col("m.source"), ENDPOINT_SCHEMA, _OPTS).alias("s"),
-        F.from_json(F.col("m.target"), ENDPOINT_SCHEMA, _OPTS).alias("t"),
-        integer_text(F.col("m.timestamp")).alias("ts_ms"))
+    m = F.from_json(F.col("value"), NESTED_SCHEMA, _OPTS)
+    df = messages.select("record_id", "value", m.alias("m"))
+    misfit = F.col("m").isNull() | F.col(f"m.{CORRUPT}").isNotNull()
+    flat = F.from_json(F.col("value"), FLAT_SCHEMA, _OPTS)
+    misfit_reason = (F.when(flat.isNull() | flat[CORRUPT].isNotNull(), F.lit("bad_json"))
+                     .when(_bad_label(flat["label"]), F.lit("bad_label"))
+                     .otherwise(F.lit("bad_endpoint")))
     label = F.col("m.label")
-    reason = (F.when(F.col("m").isNull() | F.col(f"m.{CORRUPT}").isNotNull(), F.lit("bad_json"))
-              .when(label.isNull() | ~label.isin(RELATIONS), F.lit("bad_label"))
-              .when(~(_is_object_with_id(F.col("s")) & _is_object_with_id(F.col("t"))),
+    ts_ms = integer_text(F.col("m.timestamp"))
+    reason = (F.when(misfit, misfit_reason)
+              .when(_bad_label(label), F.lit("bad_label"))
+              .when(~(_has_id(F.col("m.source")) & _has_id(F.col("m.target"))),
                     F.lit("bad_endpoint"))
-              .when(F.col("ts_ms").isNull(), F.lit("bad_time")))
+              .when(ts_ms.isNull(), F.lit("bad_time")))
     remark = F.col("m.remark")
     src_type, dst_type = endpoint_types(label, remark)
     return df.select(
         "record_id", "value", reason.alias("reason"),
         F.col("m.id").alias("edge_id"), label.alias("label"), remark.alias("remark"),
-        F.col("s.id").alias("src_id"), F.col("s.label").alias("src_label"),
-        F.col("t.id").alias("dst_id"), F.col("t.label").alias("dst_label"),
-        "ts_ms", F.col("record_id").alias("seq"),
+        F.col("m.source.id").alias("src_id"), F.col("m.source.label").alias("src_label"),
+        F.col("m.target.id").alias("dst_id"), F.col("m.target.label").alias("dst_label"),
+        ts_ms.alias("ts_ms"), F.col("record_id").alias("seq"),
         F.when(remark.isNotNull(), F.create_map(F.lit("remark"), remark))
          .otherwise(F.create_map().cast("map<string,string>")).alias("props"),
-        _typed_props(F.col("s"), src_type).alias("src_props"),
-        _typed_props(F.col("t"), dst_type).alias("dst_props"))
+        _typed_props(F.col("m.source"), src_type).alias("src_props"),
+        _typed_props(F.col("m.target"), dst_type).alias("dst_props"))
 
 
 def social_edges(messages: DataFrame) -> DataFrame:

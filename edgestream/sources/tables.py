@@ -23,3 +23,16 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(base_dir.rstrip("/"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy decoding at least one input partition per core.
+
+    Large inputs already arrive in many file splits and pass through unchanged; a small
+    table stored in few row groups is redistributed round-robin so its parsing is not
+    confined to one or two tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -24,7 +24,7 @@ def test_window_assignment_matches_brute_force(spark):
 def test_ordered_position_matches_brute_force(spark):
     rnd = random.Random(7)
     # one group holds most rows, as a hot window would
-    rows = [(rnd.choice(["hot"] * 8 + ["a", "b", "c"]), rnd.randint(0, 50), i)
+    rows = [(rnd.choice(["hot"] * 8 + ["a", "b", None]), rnd.randint(0, 50), i)
             for i in range(600)]
     df = spark.createDataFrame(rows, "g string, t long, id long").repartition(5)
     got = {r.id: r.position for r in ordering.ordered_position(df, ["g"], ["t", "id"]).collect()}

@@ -24,10 +24,14 @@ def label_array(text: Column) -> Column:
 
 
 def in_list(label: Column, items: list[str]) -> Column:
-    """Exact membership in a fixed allow-list; an empty list passes all, a null label fails."""
+    """Exact membership in a fixed allow-list; an empty list passes all.
+
+    A null label gives null, which a filter drops; the plain ``IN`` predicate lets the
+    filter reach the Parquet scan.
+    """
     if not items:
         return F.lit(True)
-    return F.coalesce(label.isin(items), F.lit(False))
+    return label.isin(items)
 
 
 def in_array(label: Column, items: Column) -> Column:

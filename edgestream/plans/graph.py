@@ -240,3 +240,204 @@ def late_edges(spark, base_dir, delay_ms: int = 60_000) -> DataFrame:
     late = marked.filter(F.col("ts_ms").isNotNull() & (F.col("ts_ms") < F.col("watermark_ms")))
     return late.select("seq", "edge_id", "ts_ms", "watermark_ms",
                        (F.col("watermark_ms") - F.col("ts_ms")).alias("lateness_ms"))
+
+
+# SQL (DuckDB dialect) stating what the jobs above return, over the raw tables registered
+# as views under their own names; the tests compare each job with its statement.
+# Windows are one hour sliding by twenty minutes, so every timed row lies in three windows.
+
+# Rows of graph_edges with a time, once per window holding them.
+_GRAPH_WINDOWS = """
+w AS (
+  SELECT e.*, e.ts_ms - e.ts_ms % 1200000 - e.i * 1200000 AS window_start_ms
+  FROM (SELECT *, unnest([0, 1, 2]) AS i FROM graph_edges WHERE ts_ms IS NOT NULL) e
+)"""
+
+_COUNTS = f"""
+WITH {_GRAPH_WINDOWS},
+c AS (
+  SELECT window_start_ms, window_start_ms + 3600000 AS window_end_ms, label, src_label,
+         dst_label, count(*) AS edge_count
+  FROM w GROUP BY ALL
+)"""
+
+EDGE_SUMMARY_SQL = _COUNTS + """
+SELECT * FROM c
+"""
+
+VERTEX_SUMMARY_SQL = _COUNTS + """
+SELECT window_start_ms, window_end_ms, label, CAST(sum(n) AS BIGINT) AS vertex_count
+FROM (SELECT window_start_ms, window_end_ms, src_label AS label, edge_count AS n FROM c
+      UNION ALL
+      SELECT window_start_ms, window_end_ms, dst_label AS label, edge_count AS n FROM c)
+GROUP BY ALL
+"""
+
+RELATION_SUMMARY_SQL = _COUNTS + """
+SELECT window_start_ms, window_end_ms, label, CAST(sum(edge_count) AS BIGINT) AS edge_count
+FROM c GROUP BY ALL
+"""
+
+VERTEX_WEIGHTS_SQL = _COUNTS + """,
+k AS (
+  SELECT * FROM c
+  WHERE strpos('Author,Fans,At', label) > 0
+    AND (strpos('User', src_label) > 0 OR strpos('User', dst_label) > 0)
+)
+SELECT window_start_ms, window_end_ms, label, CAST(sum(n) AS BIGINT) AS weight
+FROM (SELECT window_start_ms, window_end_ms, src_label AS label, edge_count AS n FROM k
+      UNION ALL
+      SELECT window_start_ms, window_end_ms, dst_label AS label, edge_count AS n FROM k)
+GROUP BY ALL
+HAVING sum(n) > 0
+"""
+
+FILTER_SUMMARY_SQL = _COUNTS + """
+SELECT * FROM c
+WHERE strpos('Author,Fans', label) > 0
+  AND (strpos('User', src_label) > 0 OR strpos('User', dst_label) > 0)
+"""
+
+MERGE_RELATIONS_SQL = _COUNTS + """
+SELECT window_start_ms, window_end_ms,
+       CASE WHEN label IN ('At', 'Author') THEN 'At | Author' ELSE label END AS label,
+       CASE WHEN label = 'At' THEN dst_label ELSE src_label END AS src_label,
+       CASE WHEN label = 'At' THEN src_label ELSE dst_label END AS dst_label,
+       CAST(sum(edge_count) AS BIGINT) AS edge_count
+FROM c GROUP BY ALL
+"""
+
+SPLIT_SELF_LOOPS_SQL = _COUNTS + """,
+s AS (
+  SELECT *, CASE WHEN label = 'Fans' OR (label = 'Mentioned' AND src_label = 'Weibo')
+                 THEN src_label || '1' ELSE src_label END AS src_vertex
+  FROM c
+)
+SELECT window_start_ms, window_end_ms, vertex, CAST(sum(n) AS BIGINT) AS weight
+FROM (SELECT window_start_ms, window_end_ms, src_vertex AS vertex, edge_count AS n FROM s
+      UNION ALL
+      SELECT window_start_ms, window_end_ms, dst_label AS vertex, edge_count AS n FROM s)
+GROUP BY ALL
+HAVING sum(n) > 0
+"""
+
+SUMMARY_GRAPH_SQL = _COUNTS + """
+SELECT window_start_ms, window_end_ms, 'edge' AS kind, label, src_label, dst_label,
+       edge_count AS count
+FROM c
+UNION ALL
+SELECT window_start_ms, window_end_ms, 'vertex' AS kind, label, NULL AS src_label,
+       NULL AS dst_label, CAST(sum(n) AS BIGINT) AS count
+FROM (SELECT window_start_ms, window_end_ms, src_label AS label, edge_count AS n FROM c
+      UNION ALL
+      SELECT window_start_ms, window_end_ms, dst_label AS label, edge_count AS n FROM c)
+GROUP BY window_start_ms, window_end_ms, label
+"""
+
+GRAPH_SIZE_SQL = f"""
+WITH {_GRAPH_WINDOWS}
+SELECT window_start_ms, window_start_ms + 3600000 AS window_end_ms,
+       count(DISTINCT edge_id) AS edge_count,
+       (SELECT count(*) FROM (
+          SELECT src_label, src_id FROM w w2 WHERE w2.window_start_ms = w.window_start_ms
+          UNION
+          SELECT dst_label, dst_id FROM w w3 WHERE w3.window_start_ms = w.window_start_ms))
+         AS vertex_count,
+       count(*) AS row_count
+FROM w GROUP BY window_start_ms
+"""
+
+ENDPOINTS_SQL = """
+SELECT seq, 'source' AS role, edge_id, src_id AS vertex_id, src_label AS vertex_label, ts_ms
+FROM graph_edges
+UNION ALL
+SELECT seq, 'target' AS role, edge_id, dst_id AS vertex_id, dst_label AS vertex_label, ts_ms
+FROM graph_edges
+"""
+
+_FLAT = "seq, edge_id, label, src_id, src_label, dst_id, dst_label, ts_ms"
+
+FLATTEN_EDGES_SQL = f"SELECT {_FLAT} FROM graph_edges"
+
+FILTER_VERTICES_SQL = f"""
+SELECT {_FLAT} FROM graph_edges WHERE src_label = 'Comment' OR dst_label = 'Comment'
+"""
+
+FILTER_EDGES_SQL = f"""
+SELECT {_FLAT} FROM graph_edges WHERE label IN ('At', 'Fans')
+"""
+
+SUBGRAPH_SQL = f"""
+SELECT {_FLAT} FROM graph_edges
+WHERE label = 'Author' AND (src_label = 'Comment' OR dst_label = 'Comment')
+"""
+
+SUBGRAPH_SUBSTRING_SQL = f"""
+SELECT {_FLAT} FROM graph_edges
+WHERE strpos('At, Fans', label) > 0
+  AND (strpos('User', src_label) > 0 OR strpos('User', dst_label) > 0)
+"""
+
+SLIDING_WINDOWS_SQL = f"""
+WITH {_GRAPH_WINDOWS}
+SELECT window_start_ms, window_start_ms + 3600000 AS window_end_ms, seq, edge_id, label, ts_ms
+FROM w
+"""
+
+BATCH_FRAMES_SQL = f"""
+WITH {_GRAPH_WINDOWS},
+latest AS (
+  SELECT window_start_ms, edge_id, arg_max(seq, (ts_ms, seq)) AS seq, max(ts_ms) AS ts_ms
+  FROM w GROUP BY ALL
+)
+SELECT window_start_ms, window_start_ms + 3600000 AS window_end_ms, edge_id,
+       CAST((row_number() OVER (PARTITION BY window_start_ms ORDER BY ts_ms, seq, edge_id) - 1)
+            // 50 AS BIGINT) AS frame_no
+FROM latest
+"""
+
+BUSIEST_VERTICES_SQL = f"""
+WITH {_GRAPH_WINDOWS},
+o AS (
+  SELECT window_start_ms, label, id, count(*) AS occurrences
+  FROM (SELECT window_start_ms, src_label AS label, src_id AS id FROM w
+        UNION ALL SELECT window_start_ms, dst_label, dst_id FROM w)
+  GROUP BY ALL
+), r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY window_start_ms
+                                    ORDER BY occurrences DESC, label, id) AS INTEGER) AS rank
+  FROM o
+)
+SELECT window_start_ms, window_start_ms + 3600000 AS window_end_ms, rank, label, id, occurrences
+FROM r WHERE rank <= 10
+"""
+
+TAG_DAILY_ACTIVITY_SQL = """
+SELECT ts_ms - ts_ms % 86400000 AS day_start_ms, dst_id AS tag_id, count(*) AS edges,
+       count(DISTINCT src_id) AS posts
+FROM graph_edges
+WHERE label = 'BelongTo' AND dst_label = 'Tag' AND ts_ms IS NOT NULL
+GROUP BY ALL
+"""
+
+USER_TOUCH_WINDOWS_SQL = """
+SELECT window_start_ms, window_start_ms + 21600000 AS window_end_ms, src_label, dst_label, label,
+       count(*) AS edge_count
+FROM (
+  SELECT e.*, e.ts_ms - e.ts_ms % 7200000 - e.i * 7200000 AS window_start_ms
+  FROM (SELECT *, unnest([0, 1, 2]) AS i FROM graph_edges
+        WHERE ts_ms IS NOT NULL AND (src_label = 'User' OR dst_label = 'User')) e
+)
+GROUP BY ALL
+"""
+
+LATE_EDGES_SQL = """
+WITH m AS (
+  SELECT seq, edge_id, ts_ms,
+         max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           - 60000 AS watermark_ms
+  FROM graph_edges
+)
+SELECT seq, edge_id, ts_ms, watermark_ms, watermark_ms - ts_ms AS lateness_ms
+FROM m WHERE ts_ms IS NOT NULL AND ts_ms < watermark_ms
+"""

@@ -204,3 +204,34 @@ def social_batches(spark, base_dir, raw_frame_size: int = 50,
     both = raw_out.unionByName(grouped_out)
     return both.select(*W, "run_no", F.col("with_grouping").alias("grouped"), "frame_no",
                        "edge_total", "vertex_total", "payload")
+
+
+# SQL (DuckDB dialect) stating what the jobs above return, over the raw tables registered
+# as views under their own names; the tests compare each job with its statement.
+
+
+SOCIAL_REJECTS_SQL = """
+WITH j AS (
+  SELECT record_id, value,
+         CASE WHEN json_valid(value) AND try(json_type(value)) = 'OBJECT' THEN value END AS obj
+  FROM social_messages
+), r AS (
+  SELECT record_id, value,
+    CASE
+      WHEN obj IS NULL THEN 'bad_json'
+      WHEN json_extract_string(obj, '$.label') IS NULL
+        OR json_extract_string(obj, '$.label') NOT IN
+           ('Author', 'At', 'Fans', 'ReplyOf', 'Mentioned', 'BelongTo') THEN 'bad_label'
+      WHEN coalesce(json_type(obj, '$.source'), '') <> 'OBJECT'
+        OR coalesce(json_type(obj, '$.target'), '') <> 'OBJECT'
+        OR json_extract_string(obj, '$.source.id') IS NULL
+        OR json_extract_string(obj, '$.target.id') IS NULL THEN 'bad_endpoint'
+      WHEN json_extract_string(obj, '$.timestamp') IS NULL
+        OR NOT regexp_matches(json_extract_string(obj, '$.timestamp'), '^-?[0-9]+$')
+        OR TRY_CAST(json_extract_string(obj, '$.timestamp') AS BIGINT) IS NULL
+        THEN 'bad_time'
+    END AS reason
+  FROM j
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""

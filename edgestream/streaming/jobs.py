@@ -201,4 +201,46 @@ def stream_upsert_edges(spark, base_dir, root: str | None = None,
 
 __all__ = ["closed_windows", "stream_vertex_weights", "stream_snapshot_edges", "publish_frames",
            "social_summary_stream", "stream_social_ingest", "stream_trip_ingest",
-           "stream_control_ingest", "stream_upsert_edges", "FLAT"]
+           "stream_control_ingest", "stream_upsert_edges", "FLAT", "CLOSED_WINDOWS_SQL",
+           "STREAM_VERTEX_WEIGHTS_SQL"]
+
+
+# SQL (DuckDB dialect) stating what the jobs above return, over the raw tables registered
+# as views under their own names; the tests compare each job with its statement.
+
+# Rows kept by a stream with a 7-hour event-time delay, and the windows it has closed.
+_KEPT_WINDOWS = """
+WITH m AS (
+  SELECT *, max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+              AS seen
+  FROM graph_edges
+), kept AS (
+  SELECT * FROM m WHERE ts_ms IS NOT NULL AND (seen IS NULL OR ts_ms >= seen - 25200000)
+), w AS (
+  SELECT e.*, e.ts_ms - e.ts_ms % 1200000 - e.i * 1200000 AS window_start_ms
+  FROM (SELECT *, unnest([0, 1, 2]) AS i FROM kept) e
+), c AS (
+  SELECT window_start_ms, window_start_ms + 3600000 AS window_end_ms, label, src_label,
+         dst_label, count(*) AS edge_count
+  FROM w
+  WHERE window_start_ms + 3600000 <= (SELECT max(ts_ms) FROM graph_edges) - 25200000
+  GROUP BY ALL
+)"""
+
+CLOSED_WINDOWS_SQL = _KEPT_WINDOWS + """
+SELECT * FROM c
+"""
+
+STREAM_VERTEX_WEIGHTS_SQL = _KEPT_WINDOWS + """,
+k AS (
+  SELECT * FROM c
+  WHERE strpos('Author,Fans,At', label) > 0
+    AND (strpos('User', src_label) > 0 OR strpos('User', dst_label) > 0)
+)
+SELECT window_start_ms, window_end_ms, label, CAST(sum(n) AS BIGINT) AS weight
+FROM (SELECT window_start_ms, window_end_ms, src_label AS label, edge_count AS n FROM k
+      UNION ALL
+      SELECT window_start_ms, window_end_ms, dst_label AS label, edge_count AS n FROM k)
+GROUP BY ALL
+HAVING sum(n) > 0
+"""

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from edgestream.plans import expected_sql, graph, social
+from edgestream.plans import graph, social
 from edgestream.streaming import jobs
 from edgestream.streaming.ingest import upsert_ingest
 
@@ -41,7 +41,7 @@ def test_closed_windows_survive_restart(spark, small_dir, scratch):
     jobs.closed_windows(spark, small_dir, root=root, source=feed(spark, scratch, schema, [0, 1]))
     out = jobs.closed_windows(spark, small_dir, root=root,
                               source=feed(spark, scratch, schema, [2, 3]))
-    cols, rows = duck_rows(small_dir, expected_sql.CLOSED_WINDOWS_SQL)
+    cols, rows = duck_rows(small_dir, jobs.CLOSED_WINDOWS_SQL)
     assert out.columns == cols and bag(out.collect()) == bag(rows)
     late = spark.read.parquet(f"{root}/late").count()
     assert late > 0
@@ -51,7 +51,7 @@ def test_vertex_weights_stream_matches_sql(spark, small_dir, scratch):
     schema = split_table(spark, small_dir, "graph_edges", "seq", 3, scratch)
     out = jobs.stream_vertex_weights(spark, small_dir, root=f"{scratch}/job",
                                      source=feed(spark, scratch, schema, [0, 1, 2]))
-    cols, rows = duck_rows(small_dir, expected_sql.STREAM_VERTEX_WEIGHTS_SQL)
+    cols, rows = duck_rows(small_dir, jobs.STREAM_VERTEX_WEIGHTS_SQL)
     assert bag(out.collect()) == bag(rows)
 
 

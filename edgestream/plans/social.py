@@ -173,16 +173,16 @@ def social_batches(spark, base_dir, raw_frame_size: int = 50,
     grouped rows never share a frame because the run number is part of the frame key.
     """
     history = ctl.mode_runs(load_history(spark, base_dir))
-    edges = load_edges(spark, base_dir)
+    # decode the messages once: the decoded edges feed the controlled windows of both modes
+    # and the detail lookups of raw frames; the checkpoint cuts the lineage in the shared folder
+    cols = list(dict.fromkeys([*frames.KEY_COLUMNS, *frames.DETAIL_COLUMNS]))
+    edges = load_edges(spark, base_dir).select(*cols).checkpoint(eager=True)
     narrow = edges.select(*frames.KEY_COLUMNS, "label")
     stamped = filters.controlled_subgraph(ctl.attach_controls(narrow, history, extra=["run_no"]))
     stamped = stamped.withColumn("run_no", F.coalesce(F.col("run_no").cast("long"), F.lit(0)))
     stamped = stamped.withColumn("version", version_text(
         F.col("window_ms"), F.col("slide_ms"), F.col("vertex_filter"), F.col("edge_filter"),
         F.col("with_grouping")))
-    # the narrow stamped edges feed three branches; cut the lineage once instead of decoding
-    # the messages for each of them
-    stamped = stamped.checkpoint(eager=True)
     win = assign_windows(stamped, F.col("window_ms"), F.col("slide_ms"))
     group = (*W, "run_no", "with_grouping", "version")
     raw_keys = win.filter(~F.col("with_grouping")).select(*group, *frames.KEY_COLUMNS)

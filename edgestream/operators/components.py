@@ -41,6 +41,21 @@ def _small_star(e: DataFrame, group: list[str]) -> DataFrame:
     return _normalized(moved.unionByName(centre), group, "x", "m")
 
 
+def _is_star_forest(e: DataFrame, group: list[str]) -> bool:
+    """True when every component is a star centred on its least vertex: no vertex is the
+    larger end of two edges, nor the larger end of one edge and the smaller end of another.
+
+    Such an edge set is a fixed point of both star steps, so the rounds can stop there
+    without running one more round to see that nothing changes.  One grouped aggregation,
+    partially combined before the shuffle.
+    """
+    ends = e.select(*group, F.col("lo").alias("x"), F.lit(1).alias("_lo"),
+                    F.lit(0).alias("_hi")).unionByName(
+        e.select(*group, F.col("hi").alias("x"), F.lit(0).alias("_lo"), F.lit(1).alias("_hi")))
+    per = ends.groupBy(*group, "x").agg(F.max("_lo").alias("_lo"), F.sum("_hi").alias("_hi"))
+    return per.filter((F.col("_hi") > 1) | ((F.col("_lo") == 1) & (F.col("_hi") > 0))).isEmpty()
+
+
 def connected_components(vertices: DataFrame, links: DataFrame, group: list[str],
                          max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Component of every vertex: the smallest vertex key connected to it.
@@ -51,14 +66,10 @@ def connected_components(vertices: DataFrame, links: DataFrame, group: list[str]
     """
     shared_dir(links.sparkSession)
     e = _normalized(links, group, "a", "b").checkpoint(eager=True)
-    size = e.count()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e, group), group).checkpoint(eager=True)
-        nxt_size = nxt.count()
-        if nxt_size == size and nxt.exceptAll(e).isEmpty():
-            e = nxt
+        if _is_star_forest(e, group):
             break
-        e, size = nxt, nxt_size
+        e = _small_star(_large_star(e, group), group).checkpoint(eager=True)
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     centre = e.select(*group, F.col("hi").alias("v"), F.col("lo").alias("_c"))

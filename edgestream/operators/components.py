@@ -66,10 +66,12 @@ def connected_components(vertices: DataFrame, links: DataFrame, group: list[str]
     """
     shared_dir(links.sparkSession)
     e = _normalized(links, group, "a", "b").checkpoint(eager=True)
+    # raw edges are rarely stars already, so the first round runs unchecked (stars are a
+    # fixed point of the round, so it is harmless when they are)
     for _ in range(max_rounds):
+        e = _small_star(_large_star(e, group), group).checkpoint(eager=True)
         if _is_star_forest(e, group):
             break
-        e = _small_star(_large_star(e, group), group).checkpoint(eager=True)
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     centre = e.select(*group, F.col("hi").alias("v"), F.col("lo").alias("_c"))

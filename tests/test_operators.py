@@ -88,6 +88,23 @@ def test_components_match_union_find(spark):
         assert got == want
 
 
+@pytest.mark.parametrize("pairs", [
+    [],                                             # isolated vertices only
+    [("a", "b")],                                   # one edge
+    [("a", "b"), ("a", "c"), ("d", "e")],           # already stars around their least vertex
+    [("c", "a"), ("c", "b"), ("e", "d")],           # stars around a larger vertex
+    [("a", "a"), ("b", "b"), ("a", "b"), ("b", "a")],  # self-loops and repeats
+])
+def test_components_of_small_shapes(spark, pairs):
+    nodes = ["a", "b", "c", "d", "e", "f"]
+    got_df = components.connected_components(
+        spark.createDataFrame([("w", n) for n in nodes], "g string, v string"),
+        spark.createDataFrame([("w", a, b) for a, b in pairs], "g string, a string, b string"),
+        ["g"])
+    got = {r.v: (r.component, r.component_size) for r in got_df.collect()}
+    assert got == union_find(pairs, nodes)
+
+
 def test_shard_removal_moves_only_removed_nodes_keys(spark):
     nodes = spark.createDataFrame(
         [(i, f"node-{i}", i != 3) for i in range(1, 8)], "node_id long, node_name string, active boolean")

@@ -1,12 +1,12 @@
-"""Window components, trip rollups and edge projections checked against brute-force Python
+"""Window components, trip rollups, deduplication, epoch counts and edge projections checked against brute-force Python
 over the small tables with nulls, repeated rows and repeated keys."""
 
 import datetime as dt
 from collections import Counter, defaultdict
 
-from edgestream.plans import graph, trips
+from edgestream.plans import controlled, graph, social, trips
 
-from .test_jobs import windows_of
+from .test_jobs import control_at, windows_of
 from .test_operators import union_find
 
 HOUR, DAY = 3_600_000, 86_400_000
@@ -103,3 +103,74 @@ def test_event_time_is_exact_utc_millis(spark, odd_dir):
         got[r.seq] = (ts.astimezone(dt.timezone.utc) - epoch) // dt.timedelta(milliseconds=1)
         assert r.ts_ms == want[r.seq]
     assert got == want
+
+
+def test_dedup_social_edges_keep_lowest_record(spark, odd_dir):
+    first, copies = {}, Counter()
+    for e in social.ingest_social_edges(spark, odd_dir).collect():
+        copies[e.edge_id] += 1
+        if e.edge_id not in first or e.record_id < first[e.edge_id].record_id:
+            first[e.edge_id] = e
+    cols = ["record_id", "label", "src_id", "src_label", "dst_id", "dst_label", "ts_ms"]
+    want = {k: (*[getattr(e, c) for c in cols], copies[k]) for k, e in first.items()}
+    got = {r.edge_id: (*[getattr(r, c) for c in cols], r.copies)
+           for r in social.dedup_social_edges(spark, odd_dir).collect()}
+    assert got == want
+
+
+def test_trip_edge_summary_brute_force(spark, odd_dir):
+    want = Counter()
+    for e in trips.ingest_trip_edges(spark, odd_dir).collect():
+        if e.ts_ms is not None:
+            for s in windows_of(e.ts_ms):
+                want[(s, e.label, e.src_label, e.dst_label)] += 1
+    got = {(r.window_start_ms, r.label, r.src_label, r.dst_label): r.edge_count
+           for r in trips.trip_edge_summary(spark, odd_dir).collect()}
+    assert got == dict(want)
+
+
+def test_trip_snapshots_brute_force(spark, odd_dir):
+    best = {}
+    for e in trips.ingest_trip_edges(spark, odd_dir).collect():
+        if e.ts_ms is None:
+            continue
+        for role, (label, vid, props) in enumerate([(e.src_label, e.src_id, e.src_props),
+                                                    (e.dst_label, e.dst_id, e.dst_props)]):
+            if label not in ("Bike", "Station"):
+                continue
+            order = (e.ts_ms, e.line_id, e.label, role)
+            for s in windows_of(e.ts_ms):
+                k = (s, label, vid)
+                if k not in best or order > best[k][0]:
+                    best[k] = (order, props)
+    want = {k: v[1] for k, v in best.items()}
+    got = {(r.window_start_ms, r.label, r.id): r.props
+           for r in trips.trip_snapshots(spark, odd_dir).collect()}
+    assert got == want
+
+
+def test_epoch_edge_summary_brute_force(spark, odd_dir):
+    history = controlled.control_history(spark, odd_dir).collect()
+    epochs = {r.seq: r.epoch for r in controlled.control_epochs(spark, odd_dir).collect()}
+    want = Counter()
+    for e in spark.read.parquet(f"{odd_dir}/graph_edges.parquet").collect():
+        if e.ts_ms is None:
+            continue
+        h = control_at(history, e.ts_ms)
+        size, slide, epoch = ((30_000, 10_000, 0) if h is None
+                              else (h.window_ms, h.slide_ms, epochs[h.seq]))
+        for k in range((e.ts_ms - size) // slide + 1, e.ts_ms // slide + 1):
+            want[(epoch, k * slide, k * slide + size, e.label, e.src_label, e.dst_label)] += 1
+    got = {(r.epoch, r.window_start_ms, r.window_end_ms, r.label, r.src_label, r.dst_label):
+           r.edge_count for r in controlled.epoch_edge_summary(spark, odd_dir).collect()}
+    assert got == dict(want)
+
+
+def test_as_edges_copies_every_row(spark, odd_dir):
+    rows = spark.read.parquet(f"{odd_dir}/graph_edges.parquet").collect()
+    cols = ["edge_id", "label", "src_id", "src_label", "dst_id", "dst_label", "ts_ms", "props",
+            "src_props", "dst_props"]
+    want = {r.seq: (*[getattr(r, c) for c in cols], 1) for r in rows}
+    out = graph.as_edges(spark, odd_dir).collect()
+    got = {r.seq: (*[getattr(r, c) for c in cols], r.edge_count) for r in out}
+    assert len(out) == len(rows) and got == want

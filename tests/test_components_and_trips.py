@@ -1,5 +1,6 @@
-"""Window components, trip rollups, deduplication, epoch counts and edge projections checked against brute-force Python
-over the small tables with nulls, repeated rows and repeated keys."""
+"""Window components, trip rollups, deduplication, epoch counts and edge projections,
+checked against brute-force Python over the small tables with nulls, repeated rows and
+repeated keys."""
 
 import datetime as dt
 from collections import Counter, defaultdict

@@ -105,3 +105,31 @@ def test_social_summary_stream_is_batching_independent(spark, small_dir, scratch
                                      source=feed(spark, scratch, schema, range(parts)))
     reference = jobs.social_summary_stream(spark, small_dir)
     assert bag(out.collect()) == bag(reference.collect())
+
+
+def test_published_frames_equal_batch_frames_of_kept_rows(spark, small_dir, scratch):
+    import json
+    from edgestream.operators.frames import render_frames
+    schema = split_table(spark, small_dir, "graph_edges", "seq", 3, scratch)
+    root = f"{scratch}/job"
+    jobs.publish_frames(spark, small_dir, root=root, source=feed(spark, scratch, schema, [0, 1]))
+    out = jobs.publish_frames(spark, small_dir, root=root,
+                              source=feed(spark, scratch, schema, [2]))
+    edges = spark.read.parquet(f"{small_dir}/graph_edges.parquet")
+    kept, seen = [], None
+    for r in edges.select("seq", "ts_ms").orderBy("seq").collect():
+        if r.ts_ms is not None and (seen is None or r.ts_ms >= seen - jobs.DELAY_MS):
+            kept.append(r.seq)
+        if r.ts_ms is not None:
+            seen = r.ts_ms if seen is None else max(seen, r.ts_ms)
+    closed_by = seen - jobs.DELAY_MS
+    batch = render_frames(edges.filter(F.col("seq").isin(kept)), jobs.WINDOW_MS, jobs.SLIDE_MS)
+    batch = batch.filter(F.col("window_end_ms") <= closed_by)
+
+    def docs(df):
+        return sorted((r.window_start_ms, r.window_end_ms, r.frame_no, r.edge_total,
+                       r.vertex_total, json.dumps(json.loads(r.payload), sort_keys=True))
+                      for r in df.collect())
+    got = docs(out)
+    assert got and len({(g[0], g[2]) for g in got}) == len(got)
+    assert got == docs(batch)

@@ -170,7 +170,10 @@ def social_batches(spark, base_dir, raw_frame_size: int = 50,
     Edges take their control (filters, window, slide, grouping, mode run).  Raw runs show a
     window's distinct edges at their latest version in frames of ``raw_frame_size``; grouped
     runs show label-level edges with counts in frames of ``grouped_frame_size``.  Raw and
-    grouped rows never share a frame because the run number is part of the frame key.
+    grouped rows never share a frame because the run number is part of the frame key.  Within
+    a run, edges under controls with different filters form separate frame sequences of the
+    same window, told apart by ``version``; a frame is keyed by window, run, version and
+    ``frame_no``.
     """
     history = ctl.mode_runs(load_history(spark, base_dir))
     # decode the messages once: the decoded edges feed the controlled windows of both modes
@@ -202,8 +205,8 @@ def social_batches(spark, base_dir, raw_frame_size: int = 50,
     grouped_out = frames.render_window_frames(grouped_framed, no_props, F.col("version"),
                                               group=group)
     both = raw_out.unionByName(grouped_out)
-    return both.select(*W, "run_no", F.col("with_grouping").alias("grouped"), "frame_no",
-                       "edge_total", "vertex_total", "payload")
+    return both.select(*W, "run_no", F.col("with_grouping").alias("grouped"), "version",
+                       "frame_no", "edge_total", "vertex_total", "payload")
 
 
 # SQL (DuckDB dialect) stating what the jobs above return, over the raw tables registered

@@ -191,3 +191,27 @@ def test_approximate_counts_within_bounds(spark, odd_dir):
         assert a.deliveries == e.row_count and a.approx_edges <= a.deliveries
         assert abs(a.approx_edges - e.edge_count) <= 0.05 * e.edge_count + 1
         assert abs(verts[s] - e.vertex_count) <= 0.05 * e.vertex_count + 1
+
+
+def test_social_batches_frames_are_bounded_and_never_mixed(spark, odd_dir):
+    rows = social.social_batches(spark, odd_dir).collect()
+    assert rows
+    keys = Counter((r.window_start_ms, r.window_end_ms, r.run_no, r.version, r.frame_no)
+                   for r in rows)
+    modes = defaultdict(set)
+    for r in rows:
+        modes[(r.window_start_ms, r.window_end_ms, r.run_no)].add(r.grouped)
+        doc = json.loads(r.payload)
+        assert len(doc["edges"]) == r.edge_total <= (100 if r.grouped else 50)
+        assert len(doc["vertices"]) == r.vertex_total
+        assert doc["timestamp"] == r.window_end_ms and doc["version"] == r.version
+        assert r.version.endswith(
+            "-Grouping" if r.grouped else "-NoGrouping")
+        ends = {e["source"] for e in doc["edges"]} | {e["target"] for e in doc["edges"]}
+        assert {v["id"] for v in doc["vertices"]} == ends
+        if r.grouped:
+            # a label-level edge is named by its non-null labels
+            assert all(e["id"] == "|".join(x for x in (e["label"], e["source"], e["target"])
+                                           if x is not None) for e in doc["edges"])
+    # one document per frame, and a window's run is either raw or grouped, never both
+    assert max(keys.values()) == 1 and all(len(m) == 1 for m in modes.values())

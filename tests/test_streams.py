@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from edgestream.plans import graph, social
+from edgestream.plans import controlled, graph, social
 from edgestream.streaming import jobs
 from edgestream.streaming.ingest import upsert_ingest
 
@@ -133,3 +133,17 @@ def test_published_frames_equal_batch_frames_of_kept_rows(spark, small_dir, scra
     got = docs(out)
     assert got and len({(g[0], g[2]) for g in got}) == len(got)
     assert got == docs(batch)
+
+
+def test_control_stream_equals_history_after_restart(spark, small_dir, scratch):
+    schema = split_table(spark, small_dir, "control_messages", "msg_id", 3, scratch)
+    root = f"{scratch}/job"
+    jobs.stream_control_ingest(spark, small_dir, root=root,
+                               source=feed(spark, scratch, schema, [0, 1]))
+    out = jobs.stream_control_ingest(spark, small_dir, root=root,
+                                     source=feed(spark, scratch, schema, [2]))
+    batch = controlled.control_history(spark, small_dir)
+    assert out.count() > 0 and bag(out.select(*batch.columns).collect()) == bag(batch.collect())
+    rejects = spark.read.parquet(f"{root}/rejects").select("msg_id", "reason")
+    want = controlled.control_rejects(spark, small_dir).select("msg_id", "reason")
+    assert bag(rejects.collect()) == bag(want.collect())

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.ordering import ordered_position
+
 
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it (in any case)."""
@@ -29,6 +31,22 @@ def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     return docs.withColumn(row, F.monotonically_increasing_id()), row
 
 
+def numbered_by(docs: DataFrame, id_col: str) -> tuple[DataFrame, str]:
+    """As ``numbered``, but with numbers that follow the ids: nulls first, equal ids as read.
+
+    Whole-number ids that are unique serve as they are; others are ranked.
+    """
+    docs, row = numbered(docs)
+    ids = docs.select(F.col(id_col).alias("id"), F.col(row).alias("row"))
+    if isinstance(docs.schema[id_col].dataType, T.IntegralType) and ids.groupBy("id").count().where(
+            "count > 1 or id is null").isEmpty():
+        return docs.withColumn(row, F.col(id_col).cast("long")), row
+    places = ordered_position(ids, [], ["id", "row"], "place").select(F.col("row").alias(row), "place")
+    place = free_name(docs, "place")
+    places = places.withColumnRenamed("place", place)
+    return docs.join(places, row).drop(row).withColumnRenamed(place, row), row
+
+
 def extended(schema: T.StructType, added: dict[str, str], drop: tuple[str, ...] = ()) -> T.StructType:
     """``schema`` without ``drop`` and with ``added`` columns, which replace those of that name."""
     gone = {c.lower() for c in (*added, *drop)}

@@ -82,7 +82,8 @@ def judged_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without the passages of 20 words that came up before."""
-    kept = passage_dedup.drop_repeated_passages(read_table(spark, sf_dir, "documents"))
+    kept = passage_dedup.drop_repeated_passages(
+        read_table(spark, sf_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 

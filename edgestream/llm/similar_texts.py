@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..session import shared_dir
 from .flat_texts import BASE, RangeHash, U, mix, parts, word_hashes, words
-from .frames import numbered, table
+from .frames import map_documents, numbered, table
 
 #: Most sets, and most tokens, of a bucket that is compared pair by pair in one task.
 BUCKET_SETS, BUCKET_TOKENS = 2000, 8_000_000
@@ -79,14 +79,14 @@ def read_sets(texts: DataFrame, size: int, draws: int, skip: int = 0) -> DataFra
 
 
 def attach_tokens(texts: DataFrame, size: int) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch.column("row").to_numpy()
-            for first, data, bounds in parts(batch.column("text")):
-                tokens, own = shingles(data, bounds, size)
-                yield table({"row": rows[first:first + len(bounds) - 1], "tokens": [
-                    tokens[a:b].tobytes() for a, b in zip(own[:-1], own[1:], strict=True)]}, "row long, tokens binary")
-    return texts.select("row", "text").mapInArrow(run, "row long, tokens binary")
+    """Replace ``text`` by ``tokens``, the sorted shingle hashes."""
+    def compute(batch: pa.RecordBatch) -> dict[str, list]:
+        found = []
+        for _, data, bounds in parts(batch.column("text")):
+            tokens, own = shingles(data, bounds, size)
+            found += [tokens[a:b].tobytes() for a, b in zip(own[:-1], own[1:], strict=True)]
+        return {"tokens": found}
+    return map_documents(texts, compute, {"tokens": "binary"}, ("text",))
 
 
 def similar_pairs(left: list[np.ndarray], right: list[np.ndarray], threshold: float) -> np.ndarray:
@@ -192,9 +192,9 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         again = read_sets(texts.join(split, "row"), size, more * (1 + SPLITS), runs * (1 + SPLITS)).checkpoint()
         buckets = buckets.union(_buckets(again, runs, more, bucket_sets)[0])
         runs += more
-    buckets = _tiles(buckets, runs).checkpoint()
-    tokens = attach_tokens(texts.join(buckets.select("row").distinct(), "row"), size)
-    filled = buckets.join(tokens, "row")
+    # a text's places travel to it, so that its tokens are sent once to each place and nowhere else
+    filled = attach_tokens(texts.join(_tiles(buckets, runs), "row"), size).select(
+        "row", "keys", "tokens", F.inline("places"))
     links = (filled.groupBy("run", "key", "tile").applyInPandas(_compare(threshold), LINK)
              .groupBy("row", "other").agg(F.sum("links").alias("links")).checkpoint())
     groups = connected(links.select("row", "other"))
@@ -250,17 +250,19 @@ def _buckets(sets: DataFrame, first: int, runs: int, limit: int) -> tuple[DataFr
 
 
 def _tiles(buckets: DataFrame, runs: int) -> DataFrame:
-    """Add the tiles of each bucket, the side that a row takes there, and its keys in all runs."""
-    every = buckets.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("run", "key"))).alias("all"))
-    every = every.select("row", F.transform(F.sequence(F.lit(0), F.lit(runs - 1)), lambda i: F.coalesce(
-        F.element_at("all", i), F.col("row"))).alias("keys"))
-    share = F.pmod(F.xxhash64("row"), F.col("tiles")).cast("int").alias("share")
-    other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")
-    low, high = F.least("share", "other"), F.greatest("share", "other")
-    side = F.when(F.col("share") == F.col("other"), 0).when(F.col("share") < F.col("other"), 1).otherwise(2)
-    return (buckets.select("run", "key", "row", "tiles", share, other)
-            .select("run", "key", "row", (low * F.col("tiles") + high).alias("tile"), side.alias("side"))
-            .join(every, "row"))
+    """For each row its ``places`` (bucket, tile, and side that it takes there) and its keys in all runs."""
+    own = buckets.groupBy("row").agg(F.collect_list(F.struct("run", "key", "tiles")).alias("own"))
+    all_keys = F.map_from_entries(F.transform("own", lambda b: F.struct(b["run"], b["key"])))
+    keys = F.transform(F.sequence(F.lit(0), F.lit(runs - 1)), lambda i: F.coalesce(F.element_at(all_keys, i), F.col("row")))
+
+    def place(bucket, other):
+        share = F.pmod(F.xxhash64("row"), bucket["tiles"]).cast("int")
+        side = F.when(share == other, 0).when(share < other, 1).otherwise(2)
+        return F.struct(bucket["run"].alias("run"), bucket["key"].alias("key"), side.alias("side"),
+                        (F.least(share, other) * bucket["tiles"] + F.greatest(share, other)).alias("tile"))
+    places = F.flatten(F.transform("own", lambda b: F.transform(
+        F.sequence(F.lit(0), b["tiles"] - 1), lambda other: place(b, other))))
+    return own.select("row", places.alias("places"), keys.alias("keys"))
 
 
 def connected(links: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 Each edge takes the control row valid at its time (``valid_from_ms <= t < valid_to_ms``),
 or the defaults before the first row.  The control history is bounded by the number of
 control messages; it is split into time buckets so the lookup is an equi-join on the bucket
-plus a range check, and it is broadcast only after its row count has been checked.  Beyond
-that limit the same join runs as a shuffle join.
+plus a range check.  Buckets cover only the time range of the edges, and there are at most
+``MAX_BUCKETS`` of them, so the broadcast side has at most that many rows more than there are
+control messages, whatever times the messages carry.
 """
 
 from __future__ import annotations
@@ -16,26 +17,24 @@ from ..sources.controls import DEFAULT_SLIDE_MS, DEFAULT_WINDOW_MS, DEFAULT_WITH
 
 SETTINGS = ["control_seq", "window_ms", "slide_ms", "vertex_filter", "edge_filter",
             "with_grouping"]
-MAX_BROADCAST_CONTROL_ROWS = 200_000
+MAX_BUCKETS = 20_000
 _LONG_MAX = 9_223_372_036_854_775_807
 
 
-def _bucketed_controls(controls: DataFrame, bucket_ms: int, last_bucket: int,
+def _bucketed_controls(controls: DataFrame, first_ms: int, last_ms: int, bucket_ms: int,
                        extra: list[str]) -> DataFrame:
-    vf, vt = F.col("valid_from_ms"), F.col("valid_to_ms")
-    lo = F.floor(vf / bucket_ms).cast("long")
-    hi = F.when(vt.isNull(), F.lit(last_bucket)).otherwise(F.floor((vt - 1) / bucket_ms))
-    return (controls.filter(vt.isNull() | (vt > vf))
+    """Control rows that hold at some time from ``first_ms`` to ``last_ms``, one for each bucket."""
+    vf, vt = F.col("valid_from_ms"), F.coalesce("valid_to_ms", F.lit(_LONG_MAX))
+    lo = F.expr(f"(greatest(valid_from_ms, {first_ms}L) - {first_ms}L) div {bucket_ms}L")
+    hi = F.expr(f"(least(coalesce(valid_to_ms, {_LONG_MAX}L) - 1, {last_ms}L) - {first_ms}L) div {bucket_ms}L")
+    return (controls.filter((vt > vf) & (vf <= last_ms) & (vt > first_ms))
             .select(F.col("seq").alias("control_seq"), "window_ms", "slide_ms", "vertex_filter",
-                    "edge_filter", "with_grouping", *extra,
-                    vf.alias("_vf"), F.coalesce(vt, F.lit(_LONG_MAX)).alias("_vt"),
-                    F.explode(F.sequence(lo, F.least(hi.cast("long"), F.lit(last_bucket))))
-                     .alias("_bucket")))
+                    "edge_filter", "with_grouping", *extra, vf.alias("_vf"), vt.alias("_vt"),
+                    F.explode(F.sequence(lo, hi)).alias("_bucket")))
 
 
 def attach_controls(df: DataFrame, controls: DataFrame, time_col: Column | str = "ts_ms",
-                    bucket_ms: int = 3_600_000, extra: list[str] | None = None,
-                    max_broadcast_rows: int = MAX_BROADCAST_CONTROL_ROWS) -> DataFrame:
+                    bucket_ms: int = 3_600_000, extra: list[str] | None = None) -> DataFrame:
     """Add the settings in force at ``time_col`` to every row (none dropped or repeated).
 
     ``controls`` is a control history (``seq, valid_from_ms, valid_to_ms, window_ms, slide_ms,
@@ -44,16 +43,18 @@ def attach_controls(df: DataFrame, controls: DataFrame, time_col: Column | str =
     """
     extra = extra or []
     t = F.col(time_col) if isinstance(time_col, str) else time_col
-    last = controls.agg(F.max(F.floor(F.col("valid_from_ms") / bucket_ms)).cast("long")
-                        .alias("b")).collect()[0]["b"]
-    if last is None:
+    # controls only hold from the first one on; buckets get wider where the range is long
+    start = controls.agg(F.min("valid_from_ms")).first()[0]
+    times = df.select(t.alias("t"))
+    first, last = (None, None) if start is None else times.where(F.col("t") >= start).agg(
+        F.min("t"), F.max("t")).first()
+    if first is None:
         stamped = df.select("*", *[F.lit(None).alias(c) for c in SETTINGS + extra])
     else:
-        right = _bucketed_controls(controls, bucket_ms, int(last), extra)
-        if right.count() <= max_broadcast_rows:
-            right = F.broadcast(right)
-        left = df.withColumn("_t", t).withColumn(
-            "_lb", F.least(F.floor(F.col("_t") / bucket_ms).cast("long"), F.lit(int(last))))
+        bucket_ms = max(bucket_ms, -(-(last - first + 1) // MAX_BUCKETS))
+        right = F.broadcast(_bucketed_controls(controls, first, last, bucket_ms, extra))
+        left = df.withColumn("_t", t).withColumn("_lb", F.when(
+            F.col("_t") >= first, F.expr(f"(_t - {first}L) div {bucket_ms}L")))
         cond = ((left["_lb"] == right["_bucket"]) & (left["_t"] >= right["_vf"])
                 & (left["_t"] < right["_vt"]))
         stamped = left.join(right, cond, "left").drop("_t", "_lb", "_bucket", "_vf", "_vt")

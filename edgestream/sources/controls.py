@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.durations import duration_ms
+from ..functions.objects import with_object
 from ..functions.render import version_text
 from ..functions.times import integer_text
 
@@ -22,10 +23,9 @@ DEFAULT_WINDOW_MS = 30_000
 DEFAULT_SLIDE_MS = 10_000
 DEFAULT_WITH_GROUPING = False
 
-CORRUPT = "_corrupt_record"
 CONTROL_SCHEMA = T.StructType(
     [T.StructField(n, T.StringType()) for n in
-     ["windowSize", "slideSize", "vertexLabel", "edgeLabel", "withGrouping", "timestamp", CORRUPT]])
+     ["windowSize", "slideSize", "vertexLabel", "edgeLabel", "withGrouping", "timestamp"]])
 
 HISTORY_COLUMNS = ["seq", "valid_from_ms", "valid_to_ms", "window_ms", "slide_ms",
                    "vertex_filter", "edge_filter", "with_grouping"]
@@ -37,14 +37,12 @@ def decode_controls(messages: DataFrame) -> DataFrame:
     Reasons: bad_json (not one JSON object), bad_size (a present size that does not read or
     is below 1 ms).  Missing or null sizes take the defaults.
     """
-    m = F.from_json(F.col("value"), CONTROL_SCHEMA,
-                    {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-    df = messages.select("msg_id", "arrival_ts", "value", m.alias("m"))
+    df = with_object(messages.select("msg_id", "arrival_ts", "value"), "m", "value", CONTROL_SCHEMA)
     win, slide = duration_ms(F.col("m.windowSize")), duration_ms(F.col("m.slideSize"))
 
     def bad(text, ms):
         return text.isNotNull() & (ms.isNull() | (ms < 1))
-    reason = (F.when(F.col("m").isNull() | F.col(f"m.{CORRUPT}").isNotNull(), F.lit("bad_json"))
+    reason = (F.when(F.col("m").isNull(), F.lit("bad_json"))
               .when(bad(F.col("m.windowSize"), win) | bad(F.col("m.slideSize"), slide),
                     F.lit("bad_size")))
     return df.select(

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.objects import one_object, with_object
 from ..functions.times import integer_text
 
 # The six relations of the social graph.
@@ -26,9 +27,6 @@ TYPE_PROPERTIES = {
     "Tag": ["name", "desc"],
 }
 
-CORRUPT = "_corrupt_record"
-_OPTS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
-
 ENDPOINT_FIELDS = ["id", "label", "name", "city", "gender", "age", "agent", "desc"]
 ENDPOINT_TYPE = T.StructType([T.StructField(n, T.StringType()) for n in ENDPOINT_FIELDS])
 
@@ -37,10 +35,10 @@ ENDPOINT_TYPE = T.StructType([T.StructField(n, T.StringType()) for n in ENDPOINT
 NESTED_SCHEMA = T.StructType(
     [T.StructField(n, T.StringType()) for n in ["id", "label", "remark"]]
     + [T.StructField("source", ENDPOINT_TYPE), T.StructField("target", ENDPOINT_TYPE)]
-    + [T.StructField(n, T.StringType()) for n in ["timestamp", CORRUPT]])
+    + [T.StructField("timestamp", T.StringType())])
 FLAT_SCHEMA = T.StructType(
     [T.StructField(n, T.StringType()) for n in
-     ["id", "label", "remark", "source", "target", "timestamp", CORRUPT]])
+     ["id", "label", "remark", "source", "target", "timestamp"]])
 
 EDGE_COLUMNS = ["record_id", "edge_id", "label", "remark", "src_id", "src_label", "dst_id",
                 "dst_label", "ts_ms", "seq", "props", "src_props", "dst_props"]
@@ -89,11 +87,10 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     bad_json, bad_label, bad_endpoint, bad_time.  Each value is parsed once; only values
     that do not fit the message layout are parsed a second time to tell why.
     """
-    m = F.from_json(F.col("value"), NESTED_SCHEMA, _OPTS)
-    df = messages.select("record_id", "value", m.alias("m"))
-    misfit = F.col("m").isNull() | F.col(f"m.{CORRUPT}").isNotNull()
-    flat = F.from_json(F.col("value"), FLAT_SCHEMA, _OPTS)
-    misfit_reason = (F.when(flat.isNull() | flat[CORRUPT].isNotNull(), F.lit("bad_json"))
+    df = with_object(messages.select("record_id", "value"), "m", "value", NESTED_SCHEMA)
+    misfit = F.col("m").isNull()
+    flat = one_object(F.col("value"), FLAT_SCHEMA)
+    misfit_reason = (F.when(flat.isNull(), F.lit("bad_json"))
                      .when(_bad_label(flat["label"]), F.lit("bad_label"))
                      .otherwise(F.lit("bad_endpoint")))
     label = F.col("m.label")

@@ -156,3 +156,31 @@ def test_control_validity(spark):
     assert sorted(hist) == [2, 4, 5]
     assert hist[2].valid_to_ms == 7 and hist[4].valid_to_ms == hist[5].valid_from_ms
     assert hist[5].valid_to_ms is None
+
+
+def test_only_whole_objects_are_messages(spark):
+    # made-up messages with deliberate faults
+    good = ('{"id": "1", "label": "Fans", "source": {"id": "a", "label": "User"}, '
+            '"target": {"id": "b", "label": "User"}, "timestamp": 5}')
+    values = [good, f" {good} ", f"{good} x", good + good, f"{good},{good}", good.replace('"', "'"), f"[{good}]", "", None, "null", "7"]
+    messages = spark.createDataFrame(list(enumerate(values)), "record_id long, value string")
+    decoded = social.decode_messages(messages)
+    assert {r.record_id: r.reason for r in decoded.collect()} == {0: None, 1: None, **dict.fromkeys(range(2, 11), "bad_json")}
+    at = datetime.datetime(2026, 3, 2, tzinfo=datetime.timezone.utc)
+    rows = [(i, at, v) for i, v in enumerate(['{"timestamp": 5}', '{"timestamp": 5} x', "{'timestamp': 5}"])]
+    settings = controls.decode_controls(spark.createDataFrame(rows, "msg_id long, arrival_ts timestamp, value string"))
+    assert {r.msg_id: r.reason for r in settings.collect()} == {0: None, 1: "bad_json", 2: "bad_json"}
+
+
+def test_filters_do_not_parse_messages_again(spark):
+    messages = spark.createDataFrame([(1, "{}")], "record_id long, value string")
+    plan = social.social_edges(messages)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("StructField(source,StructType") <= 1
+
+
+def test_fields_of_lines(spark):
+    cases = {",b,": ["", "b", ""], 'Pier "A, B" North,2': ["Pier A, B North", "2"], '"a ""b"", c",d': ['a "b", c', "d"],
+             '"' + "x, " * 20_000 + '",2': ["x, " * 20_000, "2"], "": [""], '"",""""': ["", '"'], "a\r": ["a"]}
+    lines = spark.createDataFrame([(k,) for k in cases], "value string")
+    got = lines.select("value", trips.split_fields(F.col("value")).alias("fields")).collect()
+    assert {r.value: r.fields for r in got} == cases

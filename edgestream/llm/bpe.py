@@ -8,6 +8,7 @@ the chunks are joined and encoded as one, until the ids agree.
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -22,6 +23,8 @@ WINDOW = 8
 CHUNK_BYTES = 1024
 #: Characters of chunks whose ids a worker keeps; beyond that it starts anew.
 KEPT_CHARS = 16 << 20
+#: Parts of a text that end before each single space between two words; no token spans such a place.
+PIECES = re.compile(r"\s*\S+(?:(?! \S)\s+\S*)*|\s+")
 
 
 def cuts(data: np.ndarray) -> list[int]:
@@ -42,22 +45,11 @@ class ChunkEncoder:
         self.chunks: dict[str, tuple[np.ndarray, str]] = {}
         self.kept = 0
 
-    def pieces(self, text: str) -> list[str]:
-        """Split before each single space between two words; no token spans such a place."""
-        parts = text.split(" ")
-        out = [parts[0]]
-        for part in parts[1:]:
-            if part and out[-1] and not part[0].isspace() and not out[-1][-1].isspace():
-                out.append(" " + part)
-            else:
-                out[-1] += " " + part
-        return out if out != [""] else []
-
     def encode_chunk(self, chunk: str) -> tuple[np.ndarray, str]:
         """Ids of a chunk, and the text that they decode to."""
         found = self.chunks.get(chunk)
         if found is None:
-            ids = self.words.encode(self.pieces(chunk))
+            ids = self.words.encode(PIECES.findall(chunk))
             found = ids, self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
             if self.kept > KEPT_CHARS:
                 self.chunks, self.kept = {}, 0

@@ -66,15 +66,21 @@ def graph_size(edges: DataFrame, window_ms, slide_ms) -> DataFrame:
 
 
 def latest_edges(edges: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per edge id: its latest row by (ts_ms, seq), ``versions`` rows seen, and
-    ``last_seq`` (the highest seq applied, used to ignore replays when merging)."""
+    """One row per edge id: its latest row by (ts_ms, seq), and ``versions`` rows seen."""
     columns = columns or CURRENT_EDGE
     rest = [c for c in columns if c != "edge_id"]
     out = edges.groupBy("edge_id").agg(
-        _latest(rest, ["ts_ms", "seq"]).alias("_r"), F.count(F.lit(1)).alias("versions"),
-        F.max("seq").alias("last_seq"))
-    return out.select("edge_id", *[F.col(f"_r.{c}").alias(c) for c in rest], "versions",
-                      "last_seq")
+        _latest(rest, ["ts_ms", "seq"]).alias("_r"), F.count(F.lit(1)).alias("versions"))
+    return out.select("edge_id", *[F.col(f"_r.{c}").alias(c) for c in rest], "versions")
+
+
+def not_merged(batch: DataFrame, merged: DataFrame | None) -> DataFrame:
+    """Rows of ``batch`` whose (edge_id, seq) is not among those merged before."""
+    if merged is None:
+        return batch
+    seen = merged.select(F.col("edge_id").alias("_edge"), F.col("seq").alias("_seq"))
+    same = batch["edge_id"].eqNullSafe(seen["_edge"]) & batch["seq"].eqNullSafe(seen["_seq"])
+    return batch.join(seen, same, "left_anti")
 
 
 def merge_edges(current: DataFrame | None, batch: DataFrame,
@@ -82,22 +88,17 @@ def merge_edges(current: DataFrame | None, batch: DataFrame,
     """Merge a batch of edge rows into a current-edges table (as made by ``latest_edges``).
 
     A row replaces the stored version only when its (ts_ms, seq) is greater; ``versions`` adds
-    up the rows seen.  Rows whose seq is not above the edge's ``last_seq`` were applied
-    before, so merging the same batch twice changes nothing.
+    up the rows seen, so batches may come in any order.  Each row must be merged only once:
+    ``not_merged`` leaves out those that a table already holds.
     """
     columns = columns or CURRENT_EDGE
     if current is None:
         return latest_edges(batch, columns)
-    seen = current.select("edge_id", F.col("last_seq").alias("_seen"))
-    fresh = (batch.join(seen, "edge_id", "left")
-             .filter(F.col("_seen").isNull() | (F.col("seq") > F.col("_seen"))).drop("_seen"))
-    both = current.unionByName(latest_edges(fresh, columns))
+    both = current.unionByName(latest_edges(batch, columns))
     rest = [c for c in columns if c != "edge_id"]
     out = both.groupBy("edge_id").agg(
-        _latest(rest, ["ts_ms", "seq"]).alias("_r"), F.sum("versions").cast("long").alias("versions"),
-        F.max("last_seq").alias("last_seq"))
-    return out.select("edge_id", *[F.col(f"_r.{c}").alias(c) for c in rest], "versions",
-                      "last_seq")
+        _latest(rest, ["ts_ms", "seq"]).alias("_r"), F.sum("versions").cast("long").alias("versions"))
+    return out.select("edge_id", *[F.col(f"_r.{c}").alias(c) for c in rest], "versions")
 
 
 def first_copies(edges: DataFrame, key: str = "edge_id", order: str = "record_id",

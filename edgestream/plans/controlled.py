@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.windows import assign_windows
+from ..functions.windows import assign_windows, count_in_windows
 from ..operators import controls as ctl
 from ..operators import edges as ops
 from ..operators import filters
@@ -80,11 +80,8 @@ def epoch_edge_summary(spark, base_dir) -> DataFrame:
     history = ctl.control_epochs(load_history(spark, base_dir))
     stamped = stamped_edges(spark, base_dir, extra=["epoch"], history=history)
     stamped = stamped.withColumn("epoch", F.coalesce(F.col("epoch").cast("long"), F.lit(0)))
-    win = assign_windows(stamped.select("epoch", "label", "src_label", "dst_label", "ts_ms",
-                                        "window_ms", "slide_ms"),
-                         F.col("window_ms"), F.col("slide_ms"))
-    return win.groupBy(*W, "epoch", "label", "src_label", "dst_label").agg(
-        F.count(F.lit(1)).alias("edge_count"))
+    return count_in_windows(stamped, F.col("window_ms"), F.col("slide_ms"),
+                            ["epoch", "label", "src_label", "dst_label"], "edge_count")
 
 
 # SQL (DuckDB dialect) stating what the jobs above return, over the raw tables registered

@@ -7,7 +7,6 @@ every twenty minutes.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +15,9 @@ from ..operators import components as comp
 from ..operators import edges as ops
 from ..operators import filters, frames, sharding, snapshots, summary
 from ..operators.ordering import running_max_before
+from ..session import shared_dir
 from ..sources.tables import read_table
+from ..streaming.ingest import merge_into_table
 
 WINDOW_MS = 3_600_000
 SLIDE_MS = 1_200_000
@@ -147,18 +148,13 @@ def graph_size(spark, base_dir, window_ms=WINDOW_MS, slide_ms=SLIDE_MS) -> DataF
 
 def upsert_edges(spark, base_dir, table_path: str | None = None) -> DataFrame:
     """Current edges table: one latest version per edge id.  With ``table_path`` the rows are
-    merged into the stored table there (created when absent) and the merged table returned."""
+    merged into the stored table there (created when absent) and the merged table returned;
+    rows merged before change nothing."""
     batch = load_edges(spark, base_dir)
     if table_path is None:
-        return snapshots.latest_edges(batch).drop("last_seq")
-    try:
-        current = spark.read.parquet(table_path)
-    except AnalysisException:
-        current = None
-    merged = snapshots.merge_edges(current, batch)
-    staged = merged.checkpoint(eager=True)
-    staged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path).drop("last_seq")
+        return snapshots.latest_edges(batch)
+    shared_dir(spark)
+    return merge_into_table(batch, table_path)
 
 
 def vertex_dimension(spark, base_dir) -> DataFrame:

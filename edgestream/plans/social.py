@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.render import JSON_OPTS, version_text
-from ..functions.windows import assign_windows
+from ..functions.windows import assign_windows, count_in_windows
 from ..operators import controls as ctl
 from ..operators import filters, frames, snapshots, summary
 from ..operators.edges import EdgeSpec, map_records
@@ -186,12 +186,14 @@ def social_batches(spark, base_dir, raw_frame_size: int = 50,
     stamped = stamped.withColumn("version", version_text(
         F.col("window_ms"), F.col("slide_ms"), F.col("vertex_filter"), F.col("edge_filter"),
         F.col("with_grouping")))
-    win = assign_windows(stamped, F.col("window_ms"), F.col("slide_ms"))
-    group = (*W, "run_no", "with_grouping", "version")
-    raw_keys = win.filter(~F.col("with_grouping")).select(*group, *frames.KEY_COLUMNS)
+    settings = F.col("window_ms"), F.col("slide_ms")
+    own = ("run_no", "with_grouping", "version")
+    group = (*W, *own)
+    raw_keys = assign_windows(stamped.filter(~F.col("with_grouping")), *settings).select(
+        *group, *frames.KEY_COLUMNS)
     raw_out = frames.render_snapshots(raw_keys, edges, group, raw_frame_size, F.col("version"))
-    counts = win.filter(F.col("with_grouping")).groupBy(*group, *TRIPLE).agg(
-        F.count(F.lit(1)).alias("edge_count"))
+    counts = count_in_windows(stamped.filter("with_grouping"), *settings, [*own, *TRIPLE],
+                              "edge_count")
     label_edges = counts.select(
         *group, F.concat_ws("|", *TRIPLE).alias("edge_id"), "label",
         F.col("src_label").alias("src_id"), "src_label", F.col("dst_label").alias("dst_id"),

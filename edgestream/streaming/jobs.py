@@ -196,7 +196,7 @@ def stream_upsert_edges(spark, base_dir, root: str | None = None,
     """The edge stream merged batch by batch into the current edges table."""
     root = _root(spark, "stream_upsert_edges", root)
     _run_ingest(spark, base_dir, "graph_edges", ingest.upsert_ingest(root), root, source)
-    return ingest.current_table(spark, root).drop("last_seq")
+    return ingest.current_table(spark, root)
 
 
 __all__ = ["closed_windows", "stream_vertex_weights", "stream_snapshot_edges", "publish_frames",

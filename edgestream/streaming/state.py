@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: What Spark reports for a folder that is missing or that no write has finished in.
+NOTHING_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+NEWEST = 2**62
+
+
 class BatchState:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
@@ -20,7 +25,9 @@ class BatchState:
     def _read(self, spark: SparkSession, path: str) -> DataFrame | None:
         try:
             return spark.read.parquet(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() not in NOTHING_YET:
+                raise
             return None
 
     def previous(self, spark: SparkSession, batch_id: int) -> tuple[int | None, int | None]:
@@ -49,7 +56,8 @@ class BatchState:
         meta = spark.createDataFrame([(max_ts,)], "max_ts long")
         meta.write.mode("overwrite").parquet(f"{self.root}/meta/batch_id={batch_id}")
 
-    def output(self, spark: SparkSession, name: str = "out") -> DataFrame | None:
-        """Everything emitted so far, across batches."""
+    def output(self, spark: SparkSession, name: str = "out",
+               last: int = NEWEST) -> DataFrame | None:
+        """Everything emitted up to batch ``last``, across batches."""
         df = self._read(spark, f"{self.root}/{name}")
-        return None if df is None else df.drop("batch_id")
+        return None if df is None else df.filter(F.col("batch_id") <= last).drop("batch_id")

@@ -1,12 +1,15 @@
 """Operators checked against brute-force Python on small rows built here."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from edgestream.functions.windows import assign_windows
+from edgestream.functions.windows import assign_windows, count_in_windows
 from edgestream.operators import components, ordering, sharding, snapshots
+from edgestream.streaming.ingest import merge_into_table
+from edgestream.streaming.state import BatchState
 
 
 def test_window_assignment_matches_brute_force(spark):
@@ -19,6 +22,10 @@ def test_window_assignment_matches_brute_force(spark):
                       for s in range(-size - slide, t + 1, 1)
                       if s % slide == 0 and s <= t < s + size)
         assert got == want, (size, slide)
+        twice = df.union(df).withColumn("key", F.lit("k"))
+        counts = {(r.window_start_ms, r.window_end_ms): r.n
+                  for r in count_in_windows(twice, size, slide, ["key"], "n").collect()}
+        assert counts == {w: 2 * n for w, n in Counter(w[1:] for w in want).items()}
 
 
 def test_ordered_position_matches_brute_force(spark):
@@ -120,7 +127,7 @@ def test_shard_removal_moves_only_removed_nodes_keys(spark):
     assert all(old == "node-1" and new not in ("node-1", "node-3") for old, new in moves.values())
 
 
-def test_merge_edges_is_associative_and_replay_safe(spark):
+def test_edges_merge_in_any_order_and_replays_change_nothing(spark, scratch):
     schema = ("edge_id string, seq long, label string, remark string, src_id string, "
               "src_label string, dst_id string, dst_label string, ts_ms long, "
               "props map<string,string>, src_props map<string,string>, "
@@ -130,16 +137,22 @@ def test_merge_edges_is_associative_and_replay_safe(spark):
         return (e, seq, "At", None, "a", "User", "b", "User", ts, {"rev": rev}, {}, None)
     b1 = [row("x", 1, 100, "1"), row("y", 2, None, "1"), row("x", 3, 90, "2")]
     b2 = [row("x", 4, 100, "3"), row("y", 5, 50, "2"), row("z", 6, 1, "1")]
-    one = spark.createDataFrame(b1, schema)
-    two = spark.createDataFrame(b2, schema)
-    whole = snapshots.latest_edges(one.unionByName(two))
-    stepwise = snapshots.merge_edges(snapshots.merge_edges(None, one), two)
-    replayed = snapshots.merge_edges(stepwise, two)
+    b3 = [row("x", 0, 200, "4"), row("y", 5, 50, "2")]  # an older seq with a later time, and a replay
+    one, two, three = (spark.createDataFrame(b, schema) for b in (b1, b2, b3))
+    whole = snapshots.latest_edges(spark.createDataFrame(b1 + b2 + b3[:1], schema))
 
     def key(df):
         return sorted((r.edge_id, r.seq, r.ts_ms, r.props["rev"], r.versions) for r in df.collect())
-    assert key(stepwise) == key(whole) == key(replayed)
-    assert ("x", 4, 100, "3", 3) in key(whole) and ("y", 5, 50, "2", 2) in key(whole)
+    want = key(whole)
+    assert ("x", 0, 200, "4", 4) in want and ("y", 5, 50, "2", 2) in want
+    for name, batches in {"forward": (one, two, three), "backward": (three, two, one, two)}.items():
+        for batch in batches:
+            table = merge_into_table(batch, f"{scratch}/{name}")
+        assert key(table) == want
+    # a merge that ended before its version was complete leaves the table as it was
+    BatchState(f"{scratch}/forward").emit(two.select("edge_id", F.col("seq") + 90), 3, "merged")
+    late = spark.createDataFrame([row("z", 96, 5, "2")], schema)
+    assert ("z", 96, 5, "2", 2) in key(merge_into_table(late, f"{scratch}/forward"))
 
 
 @pytest.mark.parametrize("data", ["small_dir", "odd_dir"])

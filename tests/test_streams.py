@@ -82,7 +82,7 @@ def test_upsert_stream_equals_batch_and_replay_is_harmless(spark, small_dir, scr
     # replaying the last batch with its own id rewrites the same version
     last = spark.read.parquet(f"{root}/meta").agg(F.max("batch_id")).first()[0]
     upsert_ingest(root)(spark.read.parquet(f"{scratch}/land/part-2.parquet"), last)
-    again = jobs.ingest.current_table(spark, root).drop("last_seq")
+    again = jobs.ingest.current_table(spark, root)
     assert bag(again.collect()) == bag(batch.collect())
 
 

@@ -37,14 +37,18 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return files.getFileStatus(place).isDirectory()
 
 
+#: Most input partitions that are dealt out anew: about 2 GB with splits of the default size.
+FEW_SPLITS = 16
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy decoding at least one input partition per core.
+    """Give CPU-heavy decoding of a small table one input partition per core.
 
-    Large inputs already arrive in many file splits and pass through unchanged; a small
-    table stored in few row groups is redistributed round-robin so its parsing is not
-    confined to one or two tasks.
+    A table stored in few row groups is redistributed round-robin so its parsing is not
+    confined to one or two tasks.  Inputs of more than ``FEW_SPLITS`` partitions pass through
+    unchanged, however many cores there are: shuffling their text would cost more.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < min(cores, FEW_SPLITS + 1):
         return df.repartition(cores)
     return df

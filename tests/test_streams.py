@@ -99,12 +99,21 @@ def test_social_ingest_stream_equals_batch(spark, small_dir, scratch):
 
 
 @pytest.mark.parametrize("parts", [1, 3])
-def test_social_summary_stream_is_batching_independent(spark, small_dir, scratch, parts):
+def test_social_summary_stream_equals_batch_summary_of_kept_rows(spark, small_dir, scratch, parts):
     schema = split_table(spark, small_dir, "social_messages", "record_id", parts, scratch)
     out = jobs.social_summary_stream(spark, small_dir, root=f"{scratch}/job",
                                      source=feed(spark, scratch, schema, range(parts)))
-    reference = jobs.social_summary_stream(spark, small_dir)
-    assert bag(out.collect()) == bag(reference.collect())
+    edges = social.load_edges(spark, small_dir)
+    kept, seen = [], None
+    for r in edges.select("record_id", "ts_ms").orderBy("record_id").collect():
+        if seen is None or r.ts_ms >= seen - jobs.DELAY_MS:
+            kept.append(r.record_id)
+        seen = r.ts_ms if seen is None else max(seen, r.ts_ms)
+    batch = social.controlled_summary(
+        edges.filter(F.col("record_id").isin(kept)), social.load_history(spark, small_dir),
+        jobs.WINDOW_MS, jobs.SLIDE_MS).filter(F.col("window_end_ms") <= seen - jobs.DELAY_MS)
+    rows = bag(out.collect())
+    assert rows and rows == bag(batch.collect())
 
 
 def test_published_frames_equal_batch_frames_of_kept_rows(spark, small_dir, scratch):

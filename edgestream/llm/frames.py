@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,6 +47,29 @@ def numbered_by(docs: DataFrame, id_col: str) -> tuple[DataFrame, str]:
     return docs.join(places, row).drop(row).withColumnRenamed(place, row), row
 
 
+#: A key is common if it has more than one in so many rows; hence there are at most as many.
+COMMON = 1000
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], anywhere: Column) -> DataFrame:
+    """Inner join of ``rows`` with ``groups``: one row for each key, with ``n``, the rows that have it.
+
+    The groups of common keys, at most ``COMMON``, go to all tasks, and the rows that have such
+    a key are dealt out by ``anywhere`` (a long, as the first key is), so no task gets all of them.
+    ``groups`` is read three times: pass a table or a checkpoint.
+    """
+    first, *others = keys
+    group = F.struct(*[c for c in groups.columns if c not in keys])
+    bound = (groups.agg(F.sum("n")).first()[0] or 0) / COMMON
+    common = groups.where(F.col("n") > bound).select(*keys, group.alias("common_group"))
+    rare = groups.where(F.col("n") <= bound).select(F.col(first).alias("dealt_by"), *others, group.alias("rare_group"))
+    dealt = rows.join(F.broadcast(common), keys, "left").withColumn(
+        "dealt_by", F.when(F.col("common_group").isNull(), F.col(first)).otherwise(anywhere))
+    return (dealt.join(rare, ["dealt_by", *others], "left")
+            .select(*rows.columns, F.coalesce("common_group", "rare_group").alias("found_group"))
+            .where("found_group is not null").select(*rows.columns, "found_group.*"))
+
+
 def extended(schema: T.StructType, added: dict[str, str], drop: tuple[str, ...] = ()) -> T.StructType:
     """``schema`` without ``drop`` and with ``added`` columns, which replace those of that name."""
     gone = {c.lower() for c in (*added, *drop)}

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
-from .frames import map_documents, numbered, table
+from .frames import join_groups, map_documents, numbered, table
 
 BLANKS = " \t\n\v\f\r"
 #: Greatest size of the twice-seen filter: 2**28 bits, 32 MB.
@@ -140,8 +140,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     suspected = texts.mapInArrow(suspects, f"a long, b long, row long, id {kind}").checkpoint()
     common = (suspected.groupBy("a", "b")
               .agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("id", "row")).alias("last"))
-              .where(F.col("n") >= min_docs).select("a", "b", F.col("last.row").alias("last")))
-    drops = (suspected.join(common, ["a", "b"]).where("row != last")
+              .where(F.col("n") >= min_docs).select("a", "b", "n", F.col("last.row").alias("last")).checkpoint())
+    drops = (join_groups(suspected, common, ["a", "b"], F.xxhash64("row")).where("row != last")
              .groupBy("row").agg(F.collect_list("a").alias("a"), F.collect_list("b").alias("b")))
     a, b = (row + x for x in "ab")
     drops = drops.select(F.col("row").alias(row), F.col("a").alias(a), F.col("b").alias(b))

@@ -3,7 +3,9 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from edgestream.llm.frames import join_groups
 from edgestream.llm.line_dedup import drop_repeated_lines
 from edgestream.llm.passage_dedup import drop_repeated_passages
 from edgestream.llm.suffix_dedup import drop_repeated_strings
@@ -89,3 +91,13 @@ def test_null_and_repeated_ids_and_no_rows(spark, operator):
     rows = corpus()
     assert Counter(r["doc_id"] for r in operator(frame(spark, rows)).collect()) == Counter(r[0] for r in rows)
     assert operator(frame(spark, [])).collect() == []
+
+
+def test_groups_joined_with_common_and_rare_keys(spark):
+    keys = [0] * 1000 + [i // 2 for i in range(2, 2002)] + list(range(5000, 5100))
+    rows = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "key long, row long")
+    groups = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("row").alias("last")).where("n > 1")
+    found = join_groups(rows, groups, ["key"], F.xxhash64("row"))
+    n, last = Counter(keys), {k: i for i, k in enumerate(keys)}
+    assert found.columns == ["key", "row", "n", "last"]
+    assert sorted(map(tuple, found.collect())) == sorted((k, i, n[k], last[k]) for i, k in enumerate(keys) if n[k] > 1)

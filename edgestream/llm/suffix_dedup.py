@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..session import shared_dir
 from .flat_texts import U, covered, parts, paths
-from .frames import map_documents, numbered, table
+from .frames import join_groups, map_documents, numbered, table
 
 PATH = "row long, start int, windows int, anchor int, anchor_hash long, path_hash long"
 RUN = "slice long, prefixes binary, rests binary, befores binary, row binary, start binary, windows binary, anchor binary"
@@ -226,11 +226,13 @@ def drop_repeated_strings(docs: DataFrame, text_col: str = "text", width: int =
     docs, row = numbered(docs)
     texts = docs.select(F.col(row).alias("row"), F.coalesce(text_col, F.lit("")).alias("text"))
     all_paths = read_paths(texts, width, gram)
-    again = all_paths.groupBy("anchor_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor_hash")
-    repeated = all_paths.join(again, "anchor_hash").checkpoint()
+    again = all_paths.groupBy("anchor_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
+    anywhere = F.xxhash64("row", "start")
+    repeated = join_groups(all_paths, again, ["anchor_hash"], anywhere).drop("n").checkpoint()
     same = repeated.groupBy("anchor_hash", "path_hash").agg(
-        F.min(F.struct("row", "start", "windows", "anchor")).alias("first"), F.count(F.lit(1)).alias("copies")).checkpoint()
-    copies = repeated.join(same.where("copies > 1"), ["anchor_hash", "path_hash"]).select("row", "start", "windows")
+        F.min(F.struct("row", "start", "windows", "anchor")).alias("first"), F.count(F.lit(1)).alias("n")).checkpoint()
+    copied = same.where("n > 1").select("anchor_hash", "path_hash", "n")
+    copies = join_groups(repeated, copied, ["anchor_hash", "path_hash"], anywhere).select("row", "start", "windows")
     forks = same.groupBy("anchor_hash").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     asked = same.join(forks, "anchor_hash").select("first.*", "anchor_hash", (F.col("kinds") > HOT_PATHS).alias("hot")).checkpoint()
     # slices of some ten thousand suffixes

@@ -85,14 +85,16 @@ def connected_components(vertices: DataFrame, links: DataFrame, group: list[str]
 def window_components(edges: DataFrame, window_ms, slide_ms) -> DataFrame:
     """Connected components of each window's edge graph, one row per (label, id) vertex.
 
-    A vertex key is ``label:id``; endpoints with a null label or id add no vertex and link
-    nothing; direction, self-loops and redeliveries do not matter.
+    ``component`` is the least ``label:id`` in it; endpoints with a null label or id add no
+    vertex and link nothing; direction, self-loops and redeliveries do not matter.
     """
     group = ["window_start_ms", "window_end_ms"]
 
     def key(prefix):
-        return F.when(F.col(f"{prefix}_label").isNotNull() & F.col(f"{prefix}_id").isNotNull(),
-                      F.concat(F.col(f"{prefix}_label"), F.lit(":"), F.col(f"{prefix}_id")))
+        """``label:id``, then the label's length: labels may hold colons themselves."""
+        label, vertex = F.col(f"{prefix}_label"), F.col(f"{prefix}_id")
+        return F.when(label.isNotNull() & vertex.isNotNull(),
+                      F.concat(label, F.lit(":"), vertex, F.lit("\x00"), F.length(label).cast("string")))
     win = assign_windows(edges.select(key("src").alias("a"), key("dst").alias("b"), "src_label",
                                       "src_id", "dst_label", "dst_id", "ts_ms"),
                          window_ms, slide_ms)
@@ -104,7 +106,8 @@ def window_components(edges: DataFrame, window_ms, slide_ms) -> DataFrame:
                  F.col("dst_id").alias("id"))))).filter(F.col("v").isNotNull())
     links = win.filter(F.col("a").isNotNull() & F.col("b").isNotNull()).select(*group, "a", "b")
     comp = connected_components(vertices, links, group)
-    return comp.select(*group, "label", "id", "component", "component_size")
+    name = F.regexp_replace("component", r"\x00[0-9]+$", "").alias("component")
+    return comp.select(*group, "label", "id", name, "component_size")
 
 
 def component_sizes(components: DataFrame) -> DataFrame:

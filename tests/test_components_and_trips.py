@@ -5,6 +5,7 @@ repeated keys."""
 import datetime as dt
 from collections import Counter, defaultdict
 
+from edgestream.operators.components import window_components
 from edgestream.plans import controlled, graph, social, trips
 
 from .test_jobs import control_at, windows_of
@@ -175,3 +176,11 @@ def test_as_edges_copies_every_row(spark, odd_dir):
     out = graph.as_edges(spark, odd_dir).collect()
     got = {r.seq: (*[getattr(r, c) for c in cols], r.edge_count) for r in out}
     assert len(out) == len(rows) and got == want
+
+
+def test_labels_with_colons_stay_apart(spark):
+    rows = [("a:b", "c", "x", "1", 5), ("a", "b:c", "y", "2", 5), ("y", "2", "y", "3", 6)]
+    edges = spark.createDataFrame(rows, "src_label string, src_id string, dst_label string, dst_id string, ts_ms long")
+    got = sorted((r.label, r.id, r.component, r.component_size) for r in window_components(edges, 10, 10).collect())
+    assert got == [("a", "b:c", "a:b:c", 3), ("a:b", "c", "a:b:c", 2), ("x", "1", "a:b:c", 2),
+                   ("y", "2", "a:b:c", 3), ("y", "3", "a:b:c", 3)]

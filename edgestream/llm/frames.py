@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.ordering import ordered_position
+from ..session import job_dir
 
 
 def free_name(df: DataFrame, name: str) -> str:
@@ -20,27 +21,44 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` with a number for each row, and that column's name.
+def _by_own_ids(docs: DataFrame, id_col: str) -> tuple[DataFrame, str] | None:
+    """``docs`` with their ids as row numbers, if these are whole numbers, unique and never null."""
+    if id_col not in docs.columns or not isinstance(docs.schema[id_col].dataType, T.IntegralType):
+        return None
+    ids = docs.select(F.col(id_col).alias("id"))
+    if not ids.groupBy("id").count().where("count > 1 or id is null").isEmpty():
+        return None
+    row = free_name(docs, "row_number")
+    return docs.withColumn(row, F.col(id_col).cast("long")), row
 
-    Ids may be null or repeated, so operators tell documents apart by this number.  It depends
-    only on the input's partitions, hence a table, a file or a checkpoint gives the same
-    numbers each time it is read, also when a lost task runs again.
-    """
+
+def _stored(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with numbers in reading order, written once to the shared folder and read from there."""
+    spark = docs.sparkSession
     row = free_name(docs, "row_number")
-    return docs.withColumn(row, F.monotonically_increasing_id()), row
+    docs = docs.withColumn(row, F.monotonically_increasing_id())
+    path = job_dir(spark, "numbered")
+    docs.write.parquet(path)
+    return spark.read.schema(docs.schema).parquet(path), row
 
 
-def numbered_by(docs: DataFrame, id_col: str) -> tuple[DataFrame, str]:
-    """As ``numbered``, but with numbers that follow the ids: nulls first, equal ids as read.
+def numbered(docs: DataFrame, id_col: str = "doc_id") -> tuple[DataFrame, str]:
+    """``docs`` with a number for each row, and that column's name.
 
-    Whole-number ids that are unique serve as they are; others are ranked.
+    Ids may be null or repeated, so operators tell documents apart by this number, in several
+    passes.  Unique whole-number ids serve as they are.  Other rows are numbered once and
+    stored: Spark cuts a table by the cores it has when a pass is planned, so numbers given
+    anew in each pass could differ.
     """
-    docs, row = numbered(docs)
+    return _by_own_ids(docs, id_col) or _stored(docs)
+
+
+def numbered_by(docs: DataFrame, id_col: str) -> tuple[DataFrame, str]:
+    """As ``numbered``, but with numbers that follow the ids: nulls first, equal ids as read."""
+    if found := _by_own_ids(docs, id_col):
+        return found
+    docs, row = _stored(docs)
     ids = docs.select(F.col(id_col).alias("id"), F.col(row).alias("row"))
-    if isinstance(docs.schema[id_col].dataType, T.IntegralType) and ids.groupBy("id").count().where(
-            "count > 1 or id is null").isEmpty():
-        return docs.withColumn(row, F.col(id_col).cast("long")), row
     places = ordered_position(ids, [], ["id", "row"], "place").select(F.col("row").alias(row), "place")
     place = free_name(docs, "place")
     places = places.withColumnRenamed("place", place)

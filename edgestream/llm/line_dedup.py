@@ -109,7 +109,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     spark = docs.sparkSession
     shared_dir(spark)
-    docs, row = numbered(docs)
+    docs, row = numbered(docs, id_col)
     texts = docs.select(F.col(row).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -176,7 +176,7 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     spark = docs.sparkSession
     shared_dir(spark)
-    docs, row = numbered(docs.drop("class_id", "n_copies", "n_links", "first_of_class"))
+    docs, row = numbered(docs.drop("class_id", "n_copies", "n_links", "first_of_class"), id_col)
     texts = docs.select(F.col(row).alias("row"), F.coalesce(text_col, F.lit("")).alias("text"))
     def runs_for(splits: int) -> int:
         """Runs that find a pair at the threshold, if its buckets are split so often."""

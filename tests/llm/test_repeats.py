@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from edgestream.llm.frames import join_groups
 from edgestream.llm.line_dedup import drop_repeated_lines
 from edgestream.llm.passage_dedup import drop_repeated_passages
+from edgestream.llm.similar_texts import similarity_classes
 from edgestream.llm.suffix_dedup import drop_repeated_strings
 
 from .made import WORD, clashes_kept, corpus, frame, unique
@@ -101,3 +102,20 @@ def test_groups_joined_with_common_and_rare_keys(spark):
     n, last = Counter(keys), {k: i for i, k in enumerate(keys)}
     assert found.columns == ["key", "row", "n", "last"]
     assert sorted(map(tuple, found.collect())) == sorted((k, i, n[k], last[k]) for i, k in enumerate(keys) if n[k] > 1)
+
+
+@pytest.mark.parametrize("unique_ids", [True, False])
+@pytest.mark.parametrize("operator", [drop_repeated_lines, drop_repeated_strings, drop_repeated_passages, similarity_classes])
+def test_table_cut_differently_in_later_passes(spark, scratch, operator, unique_ids):
+    rows = unique(corpus()) if unique_ids else corpus()
+    frame(spark, rows, 6).write.parquet(f"{scratch}/docs")
+    docs = spark.read.parquet(f"{scratch}/docs")
+    setting = "spark.sql.files.minPartitionNum"
+    try:
+        spark.conf.set(setting, "1")
+        want = Counter(map(str, operator(docs).collect()))
+        found = operator(spark.read.parquet(f"{scratch}/docs"))
+        spark.conf.set(setting, "6")
+        assert Counter(map(str, found.collect())) == want
+    finally:
+        spark.conf.unset(setting)

@@ -8,6 +8,10 @@ as the length of the prefix it shares with the one before, and the bytes after i
 receiving task merges the runs with a loser tree that compares only what follows the prefixes
 known to be equal.  The common prefixes in sorted order, with those of the reversed text before
 the anchors, show which windows are equal.
+
+An anchor in a passage that very many documents share has a path of its own in nearly each of
+them, as the text around the passage differs.  Its windows are not sorted but counted by hash,
+which adds up equal ones before they are sent (see ``count_windows``).
 """
 
 from __future__ import annotations
@@ -17,19 +21,20 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
-from .flat_texts import U, covered, parts, paths
+from .flat_texts import RangeHash, U, covered, parts, paths
 from .frames import join_groups, map_documents, numbered, table
 
 PATH = "row long, start int, windows int, anchor int, anchor_hash long, path_hash long"
 RUN = "slice long, prefixes binary, rests binary, befores binary, row binary, start binary, windows binary, anchor binary"
-#: An anchor with more different paths than this is dealt out by the text that its windows share.
+#: The windows of an anchor with more different paths than this are counted instead of sorted.
 HOT_PATHS = 20_000
+#: Windows of one path that are compared as a whole first.
 BAND = 32
+BANDS = "middle long, whole long, row long, start int, windows int, hashes array<long>"
 
 
 def read_paths(texts: DataFrame, width: int, gram: int) -> DataFrame:
@@ -172,8 +177,8 @@ def _runs(texts: DataFrame, width: int, gram: int, slices: int) -> DataFrame:
                 data = bytes(reach) + text.encode() + bytes(width)
                 for p in asked:
                     at = p["start"] + p["anchor"] + reach
-                    items += [(row, data[at:at + width], data[at - reach:at][::-1], *x)
-                              for x in _bands(data, at, p, width, slices)]
+                    items.append((row, data[at:at + width], data[at - reach:at][::-1], p["anchor_hash"] % slices,
+                                  p["start"], p["windows"], p["anchor"]))
             if not items:
                 continue
             row, after, before, part, start, windows, anchor = zip(*items, strict=True)
@@ -194,22 +199,53 @@ def _runs(texts: DataFrame, width: int, gram: int, slices: int) -> DataFrame:
     return texts.mapInArrow(run, RUN)
 
 
-def _bands(data: bytes, at: int, path: dict, width: int, slices: int) -> Iterator[tuple[int, int, int, int]]:
-    """(slice, start, windows, anchor): a path as a whole, or in bands if its anchor, at ``at``, is hot.
-
-    The windows of a band have their middle in common; equal windows have equal middles, so
-    they meet in one slice although the anchor's paths are spread over many.
+def _bands(texts: DataFrame, width: int) -> DataFrame:
+    """Chosen paths in bands, with hashes of the text that all windows of a band share (``middle``),
+    of all its text (``whole``) and of each window."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, chosen = batch.column("row").to_pylist(), batch.column("paths").to_pylist()
+            for first, data, bounds in parts(batch.column("text")):
+                found = []
+                for i, base in enumerate(bounds[:-1].tolist()):
+                    for p in chosen[first + i]:
+                        start, windows, anchor = p["start"], p["windows"], p["anchor"]
+                        while windows:
+                            low = anchor // BAND * BAND  # offsets from the anchor: low .. low + BAND - 1
+                            n = min(windows, anchor - low + 1)
+                            found.append((rows[first + i], start, n, base + start, base + start + anchor - low))
+                            start, windows, anchor = start + n, windows - n, anchor - n
+                if not found:
+                    continue
+                row, start, n, at, middle = np.array(found, np.int64).T
+                hashes = RangeHash(data.astype(U) + U(1))
+                each = np.repeat(at - np.cumsum(n) + n, n) + np.arange(n.sum())
+                yield table({"middle": hashes.of(middle, np.maximum(middle, middle + width - BAND + 1)).view(np.int64),
+                             "whole": hashes.of(at, at + n + width - 1).view(np.int64),
+                             "row": row, "start": start.astype(np.int32), "windows": n.astype(np.int32),
+                             "hashes": np.split(hashes.of(each, each + width).view(np.int64), np.cumsum(n)[:-1])}, BANDS)
+    return texts.mapInArrow(run, BANDS)
+
+
+def count_windows(texts: DataFrame, width: int) -> DataFrame:
+    """Windows that repeat (row, start, windows) among the ``paths`` of ``texts``.
+
+    Bands that are equal as a whole are settled by their count.  One of each kind is then split
+    into single windows if another kind has the same middle, as equal windows have.  Both counts
+    are aggregated before they are sent, so the copies of a passage never meet in one task.
     """
-    start, windows, anchor = path["start"], path["windows"], path["anchor"]
-    if not path["hot"]:
-        yield path["anchor_hash"] % slices, start, windows, anchor
-        return
-    while windows:
-        low = anchor // BAND * BAND  # offsets from the anchor: this band has low .. low + BAND - 1
-        n = min(windows, anchor - low + 1)
-        middle = data[at - low:at - low - BAND + 1 + width]
-        yield xxhash.xxh3_64_intdigest(middle) % slices, start, n, anchor
-        start, windows, anchor = start + n, windows - n, anchor - n
+    anywhere = F.xxhash64("row", "start")
+    bands = _bands(texts, width).checkpoint()
+    kinds = bands.groupBy("whole", "middle").agg(
+        F.min(F.struct("row", "start", "hashes")).alias("first"), F.count(F.lit(1)).alias("n")).checkpoint()
+    copied = kinds.where("n > 1").select("whole", "middle", "n")
+    copies = join_groups(bands.drop("hashes"), copied, ["whole", "middle"], anywhere).select("row", "start", "windows")
+    forks = kinds.groupBy("middle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
+    single = (join_groups(kinds.select("middle", "first.*"), forks, ["middle"], anywhere)
+              .select("middle", "row", "start", F.posexplode("hashes").alias("step", "hash"))
+              .select("hash", "middle", "row", (F.col("start") + F.col("step")).alias("start")))
+    again = single.groupBy("hash", "middle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
+    return copies.union(join_groups(single, again, ["hash", "middle"], anywhere).select("row", "start", F.lit(1)))
 
 
 def drop_repeated_strings(docs: DataFrame, text_col: str = "text", width: int = 200, gram: int = 32) -> DataFrame:
@@ -233,11 +269,13 @@ def drop_repeated_strings(docs: DataFrame, text_col: str = "text", width: int =
         F.min(F.struct("row", "start", "windows", "anchor")).alias("first"), F.count(F.lit(1)).alias("n")).checkpoint()
     copied = same.where("n > 1").select("anchor_hash", "path_hash", "n")
     copies = join_groups(repeated, copied, ["anchor_hash", "path_hash"], anywhere).select("row", "start", "windows")
-    forks = same.groupBy("anchor_hash").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    asked = same.join(forks, "anchor_hash").select("first.*", "anchor_hash", (F.col("kinds") > HOT_PATHS).alias("hot")).checkpoint()
+    forks = same.groupBy("anchor_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
+    asked = join_groups(same.select("anchor_hash", "first.*"), forks, ["anchor_hash"], anywhere).checkpoint()
+    hot, sorted_ = asked.where(F.col("n") > HOT_PATHS), asked.where(F.col("n") <= HOT_PATHS)
+    if not hot.isEmpty():
+        copies = copies.union(count_windows(texts.join(_by_row(hot), "row"), width))
     # slices of some ten thousand suffixes
-    slices = max(1, asked.count() // 10_000)
-    by_row = asked.groupBy("row").agg(F.collect_list(F.struct("start", "windows", "anchor", "anchor_hash", "hot")).alias("paths"))
+    slices = max(1, sorted_.count() // 10_000)
 
     def merge(frame: pd.DataFrame) -> pd.DataFrame:
         tree = LoserTree([decode_run(p, r, width) for p, r in zip(frame["prefixes"], frame["rests"], strict=True)])
@@ -258,12 +296,16 @@ def drop_repeated_strings(docs: DataFrame, text_col: str = "text", width: int =
         items, at = items[order], at[order]
         new = np.flatnonzero(np.concatenate([[True], (np.diff(at) != 1) | (np.diff(rows[items]) != 0)]))
         return pd.DataFrame({"row": rows[items[new]], "start": at[new], "windows": np.diff(np.append(new, len(at)))})
-    runs = _runs(texts.join(by_row, "row"), width, gram, slices)
+    runs = _runs(texts.join(_by_row(sorted_), "row"), width, gram, slices)
     equal = runs.groupBy("slice").applyInPandas(merge, "row long, start int, windows int")
     drops = copies.union(equal).groupBy("row").agg(F.collect_list("start").alias("starts"), F.collect_list("windows").alias("windows"))
     return _without(docs, drops, row, text_col, width)
 
 
+def _by_row(asked: DataFrame) -> DataFrame:
+    return asked.groupBy("row").agg(F.collect_list(F.struct("start", "windows", "anchor", "anchor_hash")).alias("paths"))
+
+
 def _without(docs: DataFrame, drops: DataFrame, row: str, text_col: str, width: int) -> DataFrame:
     a, b = row + "a", row + "b"
     drops = drops.select(F.col("row").alias(row), F.col("starts").alias(a), F.col("windows").alias(b))

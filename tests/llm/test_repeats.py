@@ -1,10 +1,12 @@
 """Lines, byte strings and word passages that repeat, against direct searches of small tables."""
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from edgestream.llm import suffix_dedup
 from edgestream.llm.frames import join_groups
 from edgestream.llm.line_dedup import drop_repeated_lines
 from edgestream.llm.passage_dedup import drop_repeated_passages
@@ -48,8 +50,9 @@ def covered_bytes(texts: list[bytes], width: int) -> list[set[int]]:
             for t in texts]
 
 
-@pytest.mark.parametrize(("width", "gram"), [(200, 32), (40, 8)])
-def test_repeated_strings(spark, width, gram):
+@pytest.mark.parametrize(("width", "gram", "hot"), [(200, 32, 20_000), (40, 8, 20_000), (200, 32, 1), (40, 8, 2)])
+def test_repeated_strings(spark, monkeypatch, width, gram, hot):
+    monkeypatch.setattr(suffix_dedup, "HOT_PATHS", hot)
     rows = [r for r in corpus(2, 60) if r[0] is not None or r[1]]
     found = drop_repeated_strings(frame(spark, rows), width=width, gram=gram)
     assert clashes_kept(found)
@@ -63,6 +66,19 @@ def test_repeated_strings(spark, width, gram):
     assert sum(x[3] for x in got) > 1000
 
 
+def test_common_passage_in_different_texts_is_not_merged_in_one_task(spark, monkeypatch):
+    def merge(runs):
+        raise AssertionError("suffixes of a common passage were sent to a merge")
+    monkeypatch.setattr(suffix_dedup, "HOT_PATHS", 1)
+    monkeypatch.setattr(suffix_dedup, "LoserTree", merge)
+    pick = random.Random(5)
+    passage, *around = ("".join(pick.choices("abcdefgh ", k=400)) for _ in range(81))
+    rows = [(i, around[2 * i] + "<" + passage + ">" + around[2 * i + 1], None, None, i) for i in range(40)]
+    got = {r["doc_id"]: r["n_removed"] for r in drop_repeated_strings(frame(spark, rows)).collect()}
+    assert got == {i: len(gone) for i, gone in enumerate(covered_bytes([r[1].encode() for r in rows], 200))}
+    assert min(got.values()) >= 402
+
+
 def passages_left(rows, width=20):
     seen, out = set(), {}
     for i, text, *_ in sorted(rows, key=lambda r: r[0]):

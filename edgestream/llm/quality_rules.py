@@ -1,7 +1,8 @@
 """Line-first cleaning: drop lines that fail a rule, reject documents that lose too much text.
 
-A line fails if it is made of symbols, if it is a menu of short items, or if it is known
-boilerplate.  A document is also rejected if it has few words or mostly repeats itself.
+A line fails if it is made of symbols, if it is a menu of short items, or if known boilerplate
+makes up more than a third of its words.  A document is also rejected if it has few words or
+mostly repeats itself.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from .frames import map_documents
 SYMBOLS = "#*$%&|<>"
 #: Phrases of page furniture, in lower case.
 BOILERPLATE = re.compile(
-    "all rights reserved|cookie policy|accept cookies|enable javascript|privacy policy|terms of (?:use|service)"
-    "|sign up|log in|subscribe to|follow us|share this|click here|lorem ipsum")
+    r"\b(?:all rights reserved|cookie policy|accept cookies|enable javascript|privacy policy|terms of (?:use|service)"
+    r"|sign up|log in|subscribe to|follow us|share this|click here|lorem ipsum)\b")
 SEPARATORS = re.compile(r"\s[|»›·•>]\s")
 
 
@@ -32,7 +33,7 @@ def failed_line(line: str) -> bool:
     items = SEPARATORS.split(line)
     if len(items) > 3 and len(words) < 4 * len(items):
         return True
-    return len(words) < 30 and BOILERPLATE.search(line.lower()) is not None
+    return 3 * sum(len(phrase.split()) for phrase in BOILERPLATE.findall(line.lower())) > len(words)
 
 
 def repeated_words(words: list) -> int:

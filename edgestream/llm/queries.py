@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import (bpe, line_dedup, packing, passage_dedup, quality_rules, secret_scan, sharding,
-               similar_texts, suffix_dedup, vector_search)
+from . import (alignment, balanced_packing, bpe, line_dedup, manifest, packing, passage_dedup, quality_rules, secret_scan,
+               sharding, similar_texts, suffix_dedup, vector_search)
 
 
 def tokenizer_path(name: str) -> str:
@@ -90,3 +90,38 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents' tokens in sequences of 2048."""
     return packing.pack(read_table(spark, sf_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
+
+
+def documents_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's proof of belonging to the table, and whether it holds for a copy of the table.
+
+    The copy stands for one that was damaged: every fifth document or so lost its capital letters.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    damaged = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+    def leaf(text):
+        return manifest.row_hash([*map(F.col, ("doc_id", "source", "lang", "n_chars")), text])
+    text = F.col("text")
+    rows = docs.select("doc_id", "source", leaf(text).alias("leaf"), F.when(
+        damaged, leaf(F.translate(text, capitals, capitals.lower()))).alias("copy_leaf"))
+    proofs = manifest.prove(rows, "source", "doc_id")
+    folded = manifest.fold(F.coalesce("copy_leaf", "leaf"), F.col("path"))
+    return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def balanced_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents' tokens in full sequences of 1024, of nearly equal cost."""
+    packed = balanced_packing.pack_balanced(read_table(spark, sf_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how common its links are."""
+    pieces = tokenizer_path("piece_bpe_32k.model")
+    aligned = alignment.align(read_table(spark, sf_dir, "documents").select("doc_id", "text"), tokenizer_path("byte_bpe_50k.json"), pieces)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups"), pieces).select(
+        "doc_id", "n_a", "n_b", "n_groups", F.floor(F.length("links") / 4).alias("n_links"), "n_best", "count_sum", "groups_sha256")

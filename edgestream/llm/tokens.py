@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from functools import lru_cache
 
@@ -61,3 +62,35 @@ class Memo:
 @lru_cache(maxsize=4)
 def memo(path: str) -> Memo:
     return Memo(load(path))
+
+
+#: How byte-level tokenizer files split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _bytes_of_characters() -> dict[str, int]:
+    """Byte-level files write each byte as one character: itself if it prints, else one from 256 on."""
+    prints = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in prints]
+    return {chr(b): b for b in prints} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+@lru_cache(maxsize=4)
+def byte_level(path: str):
+    """A byte-level tokenizer file as a ``tiktoken`` encoding, which is several times faster.
+
+    The file must number its tokens in the order of its merges, as trained files do.
+    """
+    import tiktoken
+
+    with open(path, encoding="utf-8") as file:
+        parts = json.load(file)
+    if (parts["pre_tokenizer"] or {}).get("type") != "ByteLevel" or parts["normalizer"]:
+        raise ValueError(f"{path} is not a plain byte-level tokenizer")
+    vocabulary, code = parts["model"]["vocab"], _bytes_of_characters()
+    merged = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in parts["model"]["merges"]]
+    if merged != sorted(merged):
+        raise ValueError(f"{path} does not number its tokens in the order of its merges")
+    special = {t["content"]: t["id"] for t in parts["added_tokens"]}
+    ranks = {bytes(map(code.__getitem__, t)): i for t, i in vocabulary.items() if t not in special}
+    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)

@@ -94,8 +94,12 @@ def merge_edges(current: DataFrame | None, batch: DataFrame,
     columns = columns or CURRENT_EDGE
     if current is None:
         return latest_edges(batch, columns)
-    both = current.unionByName(latest_edges(batch, columns))
-    rest = [c for c in columns if c != "edge_id"]
+    return newest_versions(current.unionByName(latest_edges(batch, columns)), columns)
+
+
+def newest_versions(both: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per edge id out of rows that ``latest_edges`` made of different batches."""
+    rest = [c for c in columns or CURRENT_EDGE if c != "edge_id"]
     out = both.groupBy("edge_id").agg(
         _latest(rest, ["ts_ms", "seq"]).alias("_r"), F.sum("versions").cast("long").alias("versions"))
     return out.select("edge_id", *[F.col(f"_r.{c}").alias(c) for c in rest], "versions")
@@ -125,9 +129,8 @@ def vertex_dimension(edges: DataFrame) -> DataFrame:
         F.max(order).alias("_order"))
 
 
-def merge_vertex_dimension(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert a batch's vertex dimension rows into the stored table by (label, id)."""
-    both = current.unionByName(updates)
+def merge_vertex_dimension(both: DataFrame) -> DataFrame:
+    """One row per (label, id) out of rows that ``vertex_dimension`` made of different batches."""
     return both.groupBy("label", "id").agg(
         F.max_by("props", F.col("_order")).alias("props"),
         F.sum("occurrences").cast("long").alias("occurrences"),

@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.render import JSON_OPTS, version_text
+from ..functions.render import JSON_OPTS, frame_json, version_text
 from ..functions.windows import assign_windows, count_in_windows
 from ..operators import controls as ctl
 from ..operators import filters, frames, snapshots, summary
-from ..operators.edges import EdgeSpec, map_records
+from ..operators.edges import EdgeSpec, empty_props, map_records
 from ..sources import social
-from ..sources.controls import control_history
+from ..sources.controls import DEFAULT_SLIDE_MS, DEFAULT_WINDOW_MS, control_history
 from ..sources.tables import read_table, spread
 from .feeds import controlled_feed
 
@@ -211,6 +211,57 @@ def social_batches(spark, base_dir, raw_frame_size: int = 50,
                        "frame_no", "edge_total", "vertex_total", "payload")
 
 
+def closed_batches(closing, history: DataFrame, frame_size: int) -> DataFrame:
+    """Frames of the windows that a batch of the message stream closes (see ``streaming.arrivals.Closing``).
+
+    ``history`` is a control history with ``run_no``.  A run without grouping shows each edge id's
+    latest version; one with grouping shows counts of label-level edges.
+    """
+    longest = history.agg(F.max("window_ms")).first()[0] or 0
+    rows = closing.rows(max(longest, DEFAULT_WINDOW_MS)).withColumn("seq", F.col("record_id"))
+    stamped = filters.controlled_subgraph(ctl.attach_controls(
+        rows.select(*frames.KEY_COLUMNS, "label"), history, extra=["run_no"]))
+    stamped = stamped.withColumn("run_no", F.coalesce(F.col("run_no").cast("long"), F.lit(0)))
+    settings = F.col("window_ms"), F.col("slide_ms")
+    own = ["run_no", "with_grouping"]
+    group = (*W, *own)
+    version = F.when(F.col("with_grouping"), "Grouping").otherwise("NoGrouping")
+    keys = assign_windows(stamped.where(~F.col("with_grouping")), *settings).where(closing.ends())
+    raw = frames.render_snapshots(keys.select(*group, *frames.KEY_COLUMNS), rows, group, frame_size, version)
+    counts = count_in_windows(stamped.where("with_grouping"), *settings, [*own, *TRIPLE], "edge_count").where(closing.ends())
+    label_edges = counts.select(
+        *group, F.concat_ws("|", *TRIPLE).alias("edge_id"), *TRIPLE, F.col("src_label").alias("src_id"),
+        F.col("dst_label").alias("dst_id"), F.col("window_end_ms").alias("ts_ms"), empty_props().alias("props"), "edge_count")
+    framed = frames.cut_frames(label_edges, frame_size, order=tuple(TRIPLE), group=group)
+    no_props = label_edges.select(*group, "label", F.col("src_id").alias("id"), "props").limit(0)
+    grouped = frames.render_window_frames(framed, no_props, version, group=group)
+    return raw.unionByName(grouped).select(*W, "run_no", "frame_no", F.col("with_grouping").alias("grouped"),
+                                           "edge_total", "vertex_total", "payload")
+
+
+def control_frames_of(counts: DataFrame, history: DataFrame) -> DataFrame:
+    """One JSON frame per window of a controlled summary, labelled with the settings valid at its end.
+
+    A window has a row for each label triple, so its lists are short.  ``history`` has the sizes as
+    the messages wrote them (``window_text``, ``slide_text``).
+    """
+    row = F.struct(F.col("label"), F.col("src_label").alias("source"), F.col("dst_label").alias("target"), F.col("edge_count").alias("count"))
+    twin = (F.col("label") == "Fans") | ((F.col("label") == "Mentioned") & (F.col("src_label") == "Weibo1"))
+    plain = F.when(F.coalesce(twin, F.lit(False)), F.expr("left(src_label, length(src_label) - 1)")).otherwise(F.col("src_label"))
+    ends = counts.select(*W, F.inline(F.array(
+        F.struct(F.col("src_label").alias("id"), plain.alias("label"), F.col("edge_count").alias("n")),
+        F.struct(F.col("dst_label").alias("id"), F.col("dst_label").alias("label"), F.col("edge_count").alias("n")))))
+    vertices = ends.groupBy(*W, "id").agg(F.min("label").alias("label"), F.sum("n").alias("count")).groupBy(*W).agg(
+        F.array_sort(F.collect_list(F.struct("id", "label", "count"))).alias("vertices"))
+    edges = counts.groupBy(*W).agg(F.array_sort(F.collect_list(row)).alias("edges"), F.sum("edge_count").alias("count_total"))
+    both = ctl.attach_controls(edges.join(vertices, W), history, "window_end_ms", extra=["window_text", "slide_text"])
+    default = {"slide_text": f"{DEFAULT_SLIDE_MS // 1000}.seconds", "window_text": f"{DEFAULT_WINDOW_MS // 1000}.seconds"}
+    texts = [F.coalesce(c, F.lit(text)) for c, text in (*default.items(), ("vertex_filter", "null"), ("edge_filter", "null"))]
+    both = both.withColumn("version", F.concat_ws("-", *texts, F.when(F.col("with_grouping"), "Grouping").otherwise("NoGrouping")))
+    return both.select(*W, "version", F.size("edges").cast("long").alias("edge_total"), F.size("vertices").cast("long").alias("vertex_total"),
+                       "count_total", frame_json(F.col("vertices"), F.col("edges"), F.col("version"), F.col("window_end_ms")).alias("payload"))
+
+
 # SQL (DuckDB dialect) stating what the jobs above return, over the raw tables registered
 # as views under their own names; the tests compare each job with its statement.
 

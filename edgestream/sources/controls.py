@@ -48,9 +48,11 @@ def decode_controls(messages: DataFrame) -> DataFrame:
     return df.select(
         F.col("msg_id").alias("seq"), "msg_id", "value", reason.alias("reason"),
         F.coalesce(integer_text(F.col("m.timestamp")), F.unix_millis("arrival_ts"))
-         .alias("valid_from_ms"),
+         .alias("valid_from_ms"), F.unix_micros("arrival_ts").alias("arrival_us"),
         F.coalesce(win, F.lit(DEFAULT_WINDOW_MS).cast("long")).alias("window_ms"),
         F.coalesce(slide, F.lit(DEFAULT_SLIDE_MS).cast("long")).alias("slide_ms"),
+        F.coalesce("m.windowSize", F.lit(f"{DEFAULT_WINDOW_MS // 1000}.seconds")).alias("window_text"),
+        F.coalesce("m.slideSize", F.lit(f"{DEFAULT_SLIDE_MS // 1000}.seconds")).alias("slide_text"),
         F.col("m.vertexLabel").alias("vertex_filter"),
         F.col("m.edgeLabel").alias("edge_filter"),
         F.coalesce(F.lower(F.col("m.withGrouping")) == "true", F.lit(False)).alias("with_grouping"))
@@ -62,14 +64,27 @@ def with_validity(settings: DataFrame) -> DataFrame:
     return settings.withColumn("valid_to_ms", F.lead("valid_from_ms").over(order))
 
 
-def control_history(messages: DataFrame, with_ids: bool = False) -> DataFrame:
+def by_arrival(settings: DataFrame) -> DataFrame:
+    """A history in which settings hold from their arrival on, whatever time they carry.
+
+    Of those that arrived up to some moment, the last by ``seq`` holds.  All times of this history
+    are in microseconds.
+    """
+    earlier = Window.orderBy("arrival_us", "seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    newest = settings.withColumn("newest", F.max("seq").over(earlier)).where("seq = newest")
+    return with_validity(newest.withColumn("valid_from_ms", F.col("arrival_us"))).select(*HISTORY_COLUMNS)
+
+
+def control_history(messages: DataFrame, with_ids: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """One settings row per valid message, valid from its time until the next row's.
 
+    ``extra`` names further columns of ``decode_controls`` to keep.
+
     ``with_ids`` adds ``config_id`` (window-slide-vertex-edge-grouping) and ``version``
     (slide-window-vertex-edge-Grouping|NoGrouping), the texts frames are labelled with.
     """
     valid = decode_controls(messages).filter(F.col("reason").isNull())
-    out = with_validity(valid).select(*HISTORY_COLUMNS)
+    out = with_validity(valid).select(*HISTORY_COLUMNS, *extra)
     if with_ids:
         out = out.withColumn("config_id", F.concat_ws(
             "-", F.col("window_ms").cast("string"), F.col("slide_ms").cast("string"),

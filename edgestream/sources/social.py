@@ -80,14 +80,14 @@ def _bad_label(label: Column) -> Column:
     return label.isNull() | ~label.isin(RELATIONS)
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every message with its decoded edge columns and ``reason`` (null when valid).
 
-    ``messages`` needs ``record_id`` and ``value``.  Reasons, first that applies:
+    ``keep`` names further columns to carry along.  ``messages`` needs ``record_id`` and ``value``.  Reasons, first that applies:
     bad_json, bad_label, bad_endpoint, bad_time.  Each value is parsed once; only values
     that do not fit the message layout are parsed a second time to tell why.
     """
-    df = with_object(messages.select("record_id", "value"), "m", "value", NESTED_SCHEMA)
+    df = with_object(messages.select("record_id", "value", *keep), "m", "value", NESTED_SCHEMA)
     misfit = F.col("m").isNull()
     flat = one_object(F.col("value"), FLAT_SCHEMA)
     misfit_reason = (F.when(flat.isNull(), F.lit("bad_json"))
@@ -111,7 +111,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         F.when(remark.isNotNull(), F.create_map(F.lit("remark"), remark))
          .otherwise(F.create_map().cast("map<string,string>")).alias("props"),
         _typed_props(F.col("m.source"), src_type).alias("src_props"),
-        _typed_props(F.col("m.target"), dst_type).alias("dst_props"))
+        _typed_props(F.col("m.target"), dst_type).alias("dst_props"), *keep)
 
 
 def social_edges(messages: DataFrame) -> DataFrame:

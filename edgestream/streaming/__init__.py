@@ -1,7 +1,6 @@
-"""Structured Streaming jobs: continuous ingest, closed-window outputs, current-table merges.
+"""Structured Streaming jobs: continuous ingest, live feeds, closed windows, tables kept current.
 
-Stateful jobs run their logic in ``foreachBatch`` and keep their state as versioned tables
-keyed by the micro-batch id under a shared folder.  A replayed micro-batch (after a failure
-or a restart) reads the same previous version and overwrites the same outputs, so results are
-neither lost nor repeated.
+A job's progress and outputs lie in one folder.  Each micro-batch writes below its own number, so
+one that is replayed after a failure or a restart replaces its own results: nothing is lost or
+repeated.
 """

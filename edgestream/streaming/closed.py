@@ -1,76 +1,41 @@
-"""Closed-window outputs on a stream, with an exact per-record event-time watermark.
+"""Counts in sliding event-time windows of a stream, each window once, when it has closed.
 
-A record is late when its time is below the greatest time of all records before it (in
-arrival order: sequence number, offset, record id) minus ``delay_ms``; late records and
-records without a time are dropped (and reported).  A window ``[start, end)`` is emitted
-once, when ``end <= high-water mark - delay_ms``: no later record can reach it, because
-every later record's own watermark is at least that high.  Open windows keep only their
-partial aggregates between micro-batches.
-
-The watermark is computed per record, not per micro-batch, so the output does not depend
-on how the stream was cut into batches or where it was stopped and restarted.
+Spark's own windowed aggregation counts the edges that ``arrivals`` found on time.  A window closes
+when it ends at or before the greatest event time minus the delay.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.ordering import running_max_before
-from .state import BatchState
+from .arrivals import kept_stream
+from .publish import publish
+from .runner import run_to_end
+from .stored import read_batches
 
 W = ["window_start_ms", "window_end_ms"]
 
 
-@dataclass
-class ClosedWindowJob:
-    """``partial`` turns kept records into per-window partial rows (with W columns);
-    ``merge`` re-aggregates a union of partial rows; ``finish`` maps closed partial rows to
-    output rows.  ``prepare`` optionally decodes raw micro-batch rows into records first."""
-    root: str
-    order_col: str
-    partial: Callable[[DataFrame], DataFrame]
-    merge: Callable[[DataFrame], DataFrame]
-    finish: Callable[[DataFrame], DataFrame]
-    delay_ms: int
-    ts_col: str = "ts_ms"
-    prepare: Callable[[DataFrame], DataFrame] | None = None
-    block: int = 1_000_000
-
-    @property
-    def state(self) -> BatchState:
-        return BatchState(self.root)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        st = self.state
-        prev_id, prev_max = st.previous(spark, batch_id)
-        records = self.prepare(batch) if self.prepare else batch
-        marked = running_max_before(records, self.order_col, self.ts_col, "_seen",
-                                    block=self.block, initial=prev_max)
-        ts = F.col(self.ts_col)
-        late = ts.isNull() | (F.col("_seen").isNotNull() & (ts < F.col("_seen") - self.delay_ms))
-        marked = marked.withColumn("_late", late).checkpoint(eager=True)
-        batch_max = marked.agg(F.max(self.ts_col).alias("m")).first()["m"]
-        maxes = [m for m in (prev_max, batch_max) if m is not None]
-        new_max = max(maxes) if maxes else None
-        dropped = marked.filter(F.col("_late")).select(
-            self.order_col, self.ts_col, (F.col("_seen") - self.delay_ms).alias("watermark_ms"))
-        st.emit(dropped, batch_id, "late")
-        fresh = self.partial(marked.filter(~F.col("_late")).drop("_seen", "_late"))
-        previous = st.load(spark, prev_id)
-        state = self.merge(fresh if previous is None else previous.unionByName(fresh))
-        state = state.checkpoint(eager=True)
-        if new_max is None:
-            closed = state.limit(0)
-            still_open = state
-        else:
-            threshold = new_max - self.delay_ms
-            closed = state.filter(F.col("window_end_ms") <= threshold)
-            still_open = state.filter(F.col("window_end_ms") > threshold)
-        st.emit(self.finish(closed), batch_id)
-        st.save(still_open, batch_id)
-        st.commit(spark, batch_id, new_max)
+def closed_counts(spark: SparkSession, root: str, keys: list[str], window_ms: int, slide_ms: int, delay_ms: int,
+                  finish: Callable[[DataFrame], DataFrame] = lambda counts: counts,
+                  topic: dict[str, str] | None = None) -> DataFrame:
+    """Append ``finish`` of the counts of newly closed windows to ``<root>/out``; returns that table.
+
+    The counts have the window, ``keys`` and ``edge_count``.  With ``topic``, rows with a ``payload`` are
+    also sent there, keyed by their window.
+    """
+    shape = "window_start_ms long, window_end_ms long, " + ", ".join(f"{k} string" for k in keys) + ", edge_count long"
+    stream = kept_stream(spark, root, delay_ms)
+    if stream is not None:
+        window = F.window("event_ts", f"{window_ms} milliseconds", f"{slide_ms} milliseconds").alias("w")
+        counts = stream.groupBy(window, *keys).agg(F.count(F.lit(1)).alias("edge_count")).select(
+            F.unix_millis("w.start").alias("window_start_ms"), F.unix_millis("w.end").alias("window_end_ms"), *keys, "edge_count")
+
+        def emit(batch: DataFrame, batch_id: int) -> None:
+            publish(finish(batch.checkpoint()), f"{root}/out", batch_id, W, topic)
+        run_to_end(counts, emit, f"{root}/windows")
+    out = read_batches(spark, f"{root}/out")
+    return finish(spark.createDataFrame([], shape)) if out is None else out

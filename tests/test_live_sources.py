@@ -6,6 +6,8 @@ from edgestream.sources import topics
 from edgestream.sources.tables import read_table, stream_table
 from edgestream.streaming import jobs
 
+from .helpers import bag
+
 # made-up messages, one of them repeated and one cut off
 MESSAGE = ('{"id": "%d", "label": "Fans", "source": {"id": "a", "label": "User"}, '
            '"target": {"id": "b", "label": "User"}, "timestamp": 5}')
@@ -46,10 +48,33 @@ def test_records_of_a_topic(spark, tmp_path, scratch):
     records.write.parquet(f"{tmp_path}/records")
     raw = spark.readStream.schema(records.schema).parquet(f"{tmp_path}/records")
     edges = jobs.stream_social_ingest(spark, "", scratch, topics.kafka_messages(raw)).collect()
-    assert sorted((r.record_id, r.edge_id) for r in edges) == [(0, "1"), (1, "2"), (1 << 44, "2")]
+    assert sorted(r.edge_id for r in edges) == ["1", "2", "2"] and len({r.record_id for r in edges}) == 3
     assert topics.kafka_options("host:1", "t", "g")["failOnDataLoss"] == "true"
 
 
+def test_partitions_of_a_topic_change_nothing(spark, small_dir, tmp_path):
+    messages = read_table(spark, small_dir, "social_messages")
+    results = []
+    for partitions in (1, 2, 4):
+        records = messages.select(F.col("msg_key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), "topic", (
+            F.col("record_id") % partitions).cast("int").alias("partition"), F.col("record_id").alias("offset"), F.col("arrival_ts").alias("timestamp"))
+        records.repartition(3).write.parquet(f"{tmp_path}/{partitions}")
+        source = topics.kafka_messages(spark.readStream.schema(records.schema).parquet(f"{tmp_path}/{partitions}"))
+        root = f"{tmp_path}/job{partitions}"
+        windows = jobs.social_summary_stream(spark, small_dir, root, source)
+        results.append((bag(windows.collect()), spark.read.parquet(f"{root}/late").count()))
+    assert results[0][0] and results[0] == results[1] == results[2]
+
+
+def test_lines_keep_their_order(spark, tmp_path, scratch):
+    write_lines(tmp_path / "trips", "a.csv", [TRIP.replace("600", str(i), 1) for i in range(500)])
+    lines = topics.with_line_ids(topics.read_lines(spark, str(tmp_path / "trips"), stream=False), 0, ("line_id",))
+    assert [r.value.split(",")[0] for r in lines.orderBy("line_id").collect()] == [str(i) for i in range(500)]
+    jobs.stream_trip_ingest(spark, "", scratch, topics.read_lines(spark, str(tmp_path / "trips")))
+    rides = spark.read.parquet(f"{scratch}/out").where("label = 'Ride'").orderBy("line_id")
+    assert [r.props["tripDuration"] for r in rides.collect()] == [str(i) for i in range(500)]
+
+
 def test_table_of_many_files_is_streamed(spark, small_dir, tmp_path, scratch):
     edges = read_table(spark, small_dir, "graph_edges")
     edges.repartition(3).write.parquet(f"{tmp_path}/graph_edges.parquet")

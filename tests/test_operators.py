@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from edgestream.functions.windows import assign_windows, count_in_windows
 from edgestream.operators import components, ordering, sharding, snapshots
 from edgestream.streaming.ingest import merge_into_table
-from edgestream.streaming.state import BatchState
+from edgestream.streaming.stored import write_batch
 
 
 def test_window_assignment_matches_brute_force(spark):
@@ -150,7 +150,7 @@ def test_edges_merge_in_any_order_and_replays_change_nothing(spark, scratch):
             table = merge_into_table(batch, f"{scratch}/{name}")
         assert key(table) == want
     # a merge that ended before its version was complete leaves the table as it was
-    BatchState(f"{scratch}/forward").emit(two.select("edge_id", F.col("seq") + 90), 3, "merged")
+    write_batch(two.select("edge_id", (F.col("seq") + 90).alias("seq")), f"{scratch}/forward/merged", 3)
     late = spark.createDataFrame([row("z", 96, 5, "2")], schema)
     assert ("z", 96, 5, "2", 2) in key(merge_into_table(late, f"{scratch}/forward"))
 

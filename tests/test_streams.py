@@ -79,10 +79,10 @@ def test_upsert_stream_equals_batch_and_replay_is_harmless(spark, small_dir, scr
                                    source=feed(spark, scratch, schema, [1, 2]))
     batch = graph.upsert_edges(spark, small_dir)
     assert bag(out.collect()) == bag(batch.collect())
-    # replaying the last batch with its own id rewrites the same version
-    last = spark.read.parquet(f"{root}/meta").agg(F.max("batch_id")).first()[0]
+    # replaying the last batch with its own id changes nothing
+    last = jobs.ingest.edges_table(root).last(spark)
     upsert_ingest(root)(spark.read.parquet(f"{scratch}/land/part-2.parquet"), last)
-    again = jobs.ingest.current_table(spark, root)
+    again = jobs.ingest.edges_table(root).read(spark)
     assert bag(again.collect()) == bag(batch.collect())
 
 

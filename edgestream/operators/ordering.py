@@ -68,3 +68,18 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, name: str,
     if initial is not None:
         parts.append(F.lit(initial).cast("long"))
     return out.withColumn(name, F.greatest(*parts)).drop("_blk", "_prior", "_inside")
+
+
+def with_previous(df: DataFrame, group_cols: list[str], order_cols: list[str], columns: list[str],
+                  name: str = "previous", block: int = 100_000) -> DataFrame:
+    """Add ``name``: the struct of ``columns`` of the row before, in its group and order; null for the first.
+
+    The order must be total.  Groups are cut into blocks of rows, and the last row of each is
+    shown to the next one too, so a group of any size is spread over many tasks.
+    """
+    placed = ordered_position(df, group_cols, order_cols, "_place")
+    own = F.floor(F.col("_place") / block)
+    shown = F.when((F.col("_place") + 1) % block == 0, F.array(own, own + 1)).otherwise(F.array(own))
+    blocks = placed.select("*", F.explode(shown).alias("_block"))
+    before = F.lag(F.struct(*columns)).over(Window.partitionBy(*group_cols, "_block").orderBy("_place"))
+    return blocks.withColumn(name, before).where(F.col("_block") == own).drop("_place", "_block")

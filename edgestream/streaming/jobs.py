@@ -8,11 +8,11 @@ read with ``edgestream.sources.topics.read_kafka``.  Each returns the job's outp
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.render import version_text
-from ..functions.windows import assign_windows
+from ..functions.windows import assign_windows, floor_to
 from ..operators import controls as ctl
 from ..operators import frames, snapshots, summary
 from ..plans.feeds import feed_frames
@@ -237,6 +237,33 @@ def live_trip_feed(spark, base_dir, root: str | None = None,
     return read_batches(spark, f"{root}/out")
 
 
+def trending_tags(spark, base_dir, root: str | None = None, source: DataFrame | None = None,
+                  delay_ms: int = 600_000, most: int = 10) -> DataFrame:
+    """The trending tags of every hour, appended when it closes: those used far more than over the day before.
+
+    Uses are the different edges that put the tag on a post.  The score compares them with the hourly
+    average of the 24 hours before, plus one.
+    """
+    root = _root(spark, "trending_tags", root)
+    hour = 3_600_000
+
+    def closed(closing: Closing, batch_id: int) -> None:
+        tagged = closing.rows(25 * hour).where("label = 'BelongTo'")
+        uses = tagged.select("edge_id", F.col("dst_id").alias("tag_id"), floor_to(F.col("ts_ms"), hour).alias("hour_start_ms")).distinct(
+            ).groupBy("hour_start_ms", "tag_id").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+        # an hour's uses also count for each of the 24 hours after it; there, only tags with uses are listed
+        ahead = uses.select("tag_id", F.col("n").alias("m"), F.explode(F.sequence(F.lit(1), F.lit(24))).alias("h"), "hour_start_ms")
+        before = ahead.groupBy((F.col("hour_start_ms") + F.col("h") * hour).alias("hour_start_ms"), "tag_id").agg(F.sum("m").alias("previous"))
+        ended = uses.withColumn("window_end_ms", F.col("hour_start_ms") + hour).where(closing.ends())
+        scored = ended.join(before, ["hour_start_ms", "tag_id"], "left").withColumn("previous", F.coalesce("previous", F.lit(0)))
+        scored = scored.withColumn("score", 24 * F.col("n") / (F.col("previous") + 24))
+        rank = F.row_number().over(Window.partitionBy("hour_start_ms").orderBy(F.col("score").desc(), "tag_id"))
+        ingest.write_batch(scored.withColumn("rank", rank).where(F.col("rank") <= most).select(
+            "hour_start_ms", "rank", "tag_id", F.col("n").alias("uses"), "previous", "score"), f"{root}/out", batch_id)
+    social_arrivals(root, delay_ms, closed=closed).run(_source(spark, base_dir, "social_messages", source))
+    return read_batches(spark, f"{root}/out")
+
+
 def _run_ingest(spark, base_dir, table, process, root, source=None):
     run_to_end(_source(spark, base_dir, table, source), process, f"{root}/checkpoint")
 

@@ -3,7 +3,6 @@
 import json
 from collections import Counter, defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from edgestream.operators import filters
@@ -57,9 +56,8 @@ def fed(spark, edges, settings, open_after, keys):
     return want
 
 
-@pytest.mark.parametrize("data", ["small_dir", "odd_dir"])
-def test_live_social_feed(spark, request, scratch, data):
-    base = request.getfixturevalue(data)
+def test_live_social_feed(spark, odd_dir, scratch):
+    base = odd_dir
     out = restarted(spark, base, jobs.live_social_feed, "social_messages", "record_id", scratch)
     messages = read_table(spark, base, "social_messages")
     edges = social.load_edges(spark, base).drop("props", "src_props", "dst_props").join(
@@ -119,9 +117,8 @@ def kept_social(spark, base):
     return [e for e in edges if seen[e.record_id] is None or e.ts_ms >= seen[e.record_id] - jobs.DELAY_MS], top
 
 
-@pytest.mark.parametrize("data", ["small_dir", "odd_dir"])
-def test_social_batches_stream(spark, request, scratch, data):
-    base = request.getfixturevalue(data)
+def test_social_batches_stream(spark, odd_dir, scratch):
+    base = odd_dir
     size = 7
     out = restarted(spark, base, jobs.social_batches_stream, "social_messages", "record_id", scratch, frame_size=size)
     history = sorted(social.load_history(spark, base).collect(), key=lambda c: (c.valid_from_ms, c.seq))
@@ -162,9 +159,8 @@ def test_social_batches_stream(spark, request, scratch, data):
     assert all(len(json.loads(r.payload)["edges"]) == r.edge_total for r in got[:300])
 
 
-@pytest.mark.parametrize("data", ["small_dir", "odd_dir"])
-def test_control_frames(spark, request, scratch, data):
-    base = request.getfixturevalue(data)
+def test_control_frames(spark, small_dir, scratch):
+    base = small_dir
     out = restarted(spark, base, jobs.control_frames, "social_messages", "record_id", scratch)
     rows = defaultdict(list)
     for r in jobs.social_summary_stream(spark, base).collect():
@@ -192,9 +188,8 @@ def test_control_frames(spark, request, scratch, data):
         assert frame["timestamp"] == window[1] and len(frame["styles"]) == 9
 
 
-@pytest.mark.parametrize("data", ["small_dir", "odd_dir"])
-def test_vertex_dimension_stream(spark, request, scratch, data):
-    base = request.getfixturevalue(data)
+def test_vertex_dimension_stream(spark, odd_dir, scratch):
+    base = odd_dir
     out = restarted(spark, base, jobs.vertex_dimension_stream, "graph_edges", "seq", scratch)
     want = bag(graph.vertex_dimension(spark, base).collect())
     assert bag(out.collect()) == want

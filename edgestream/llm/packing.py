@@ -81,12 +81,12 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int = 0,
     kind = docs.schema[id_col].dataType
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, words = np.zeros(size + 1, np.int64), tokens.memo(tokenizer)
+        seen, words = np.zeros(size + 1, np.int64), tokens.words(tokenizer)
         part = TaskContext.get().partitionId()
         for batch in batches:
             rows: list[tuple] = []
-            for i, text in enumerate(batch.column(1).to_pylist()):
-                ids = np.append(words.encode((text or "").replace("\n", " ").split(" ")), np.uint32(end_id))
+            for i, found in enumerate(words.encode(batch.column(1))):
+                ids = np.append(found, np.uint32(end_id))
                 for at in range(0, len(ids), size):
                     own = ids[at:at + size]
                     rows.append((i, at // size, at, len(own), zlib.crc32(own.astype("<u4").tobytes()), part, seen[len(own)]))

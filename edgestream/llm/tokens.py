@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Words whose ids a worker keeps; beyond that it starts anew.
 KEPT_WORDS = 700_000
+#: Bytes of text whose words are encoded together.
+TOGETHER = 8 << 20
 
 
 @lru_cache(maxsize=4)
@@ -64,10 +69,6 @@ def memo(path: str) -> Memo:
     return Memo(load(path))
 
 
-#: How byte-level tokenizer files split a text before they merge bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
 def _bytes_of_characters() -> dict[str, int]:
     """Byte-level files write each byte as one character: itself if it prints, else one from 256 on."""
     prints = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -75,6 +76,79 @@ def _bytes_of_characters() -> dict[str, int]:
     return {chr(b): b for b in prints} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class WordEncoder:
+    """Encodes texts with a tokenizer file that drops white space, lower-cases, and marks word ends.
+
+    Arrow splits the texts and finds their different words.  These become one text in which a zero
+    byte ends each part of a word, as the mark does in the file's tokens, and ``tiktoken`` merges its
+    bytes.  That is many times faster than encoding word by word, which is left for unusual characters.
+    """
+    #: ASCII signs, and letters whose lower case and normal form are single characters.
+    PLAIN = "^[!-~À-ÖØ-öø-įĴ-ž]+$"
+
+    def __init__(self, path: str):
+        import tiktoken
+
+        with open(path, encoding="utf-8") as file:
+            parts = json.load(file)
+        code, end = _bytes_of_characters(), parts["model"]["end_of_word_suffix"]
+        if not end:
+            raise ValueError(f"{path} does not mark word ends")
+        self.pattern = parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.special = [t["content"] for t in parts["added_tokens"]]
+        ranks = {bytes(map(code.__getitem__, token.removesuffix(end))) + b"\0" * token.endswith(end): i
+                 for token, i in parts["model"]["vocab"].items() if token not in self.special}
+        self.between = ranks[b"\n"]
+        self.encoding = tiktoken.Encoding("words", pat_str=r"[^\x00\n]+\x00|\n", mergeable_ranks=ranks, special_tokens={})
+        self.memo = memo(path)
+
+    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all words in some order, and where each word's start there and how many it has."""
+        plain = pc.match_substring_regex(words, self.PLAIN)
+        for text in self.special:
+            plain = pc.and_not(plain, pc.match_substring(words, text))
+        parts = pc.replace_substring_regex(pc.utf8_lower(words.filter(plain)), self.pattern, "\\0\0")
+        ids = self.encoding.encode_to_numpy("\n".join([*parts.to_pylist(), ""]), disallowed_special=())
+        others = [self.memo.encode([word]) for word in words.filter(pc.invert(plain)).to_pylist()]
+        plain = plain.to_numpy(zero_copy_only=False)
+        counts = np.empty(len(words), np.int64)
+        counts[plain] = np.diff(np.flatnonzero(ids == self.between), prepend=-1) - 1
+        counts[~plain] = [len(x) for x in others]
+        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
+        start = np.empty(len(words), np.int64)
+        start[order] = np.cumsum(counts[order]) - counts[order]
+        return np.concatenate([ids[ids != self.between], *others]), start, counts
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Ids of each text (null: none)."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        size = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+        first = 0
+        while first < len(texts):
+            last = max(first + 1, int(np.searchsorted(size, (size[first - 1] if first else 0) + TOGETHER, "right")))
+            words = pc.ascii_split_whitespace(texts.slice(first, last - first))
+            bounds = np.asarray(words.offsets) - words.offsets[0].as_py()
+            coded = words.flatten().dictionary_encode()
+            ids, start, counts = self.encode_words(coded.dictionary)
+            word = coded.indices.to_numpy()
+            length = counts[word]
+            ends = np.cumsum(length)
+            joined = ids[np.repeat(start[word] - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)]
+            at = np.concatenate([[0], ends])[bounds]
+            for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True):
+                yield joined[a:b]
+            first = last
+
+
+@lru_cache(maxsize=2)
+def words(path: str) -> WordEncoder:
+    return WordEncoder(path)
+
+
+#: How byte-level tokenizer files split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 @lru_cache(maxsize=4)
 def byte_level(path: str):
     """A byte-level tokenizer file as a ``tiktoken`` encoding, which is several times faster.

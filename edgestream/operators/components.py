@@ -85,6 +85,8 @@ def connected_components(vertices: DataFrame, links: DataFrame, group: list[str]
 def window_components(edges: DataFrame, window_ms, slide_ms) -> DataFrame:
     """Connected components of each window's edge graph, one row per (label, id) vertex.
 
+    ``component_key`` tells components apart whose names are alike, as ``A:b`` + ``c`` and ``A`` + ``b:c``.
+
     ``component`` is the least ``label:id`` in it; endpoints with a null label or id add no
     vertex and link nothing; direction, self-loops and redeliveries do not matter.
     """
@@ -107,11 +109,11 @@ def window_components(edges: DataFrame, window_ms, slide_ms) -> DataFrame:
     links = win.filter(F.col("a").isNotNull() & F.col("b").isNotNull()).select(*group, "a", "b")
     comp = connected_components(vertices, links, group)
     name = F.regexp_replace("component", r"\x00[0-9]+$", "").alias("component")
-    return comp.select(*group, "label", "id", name, "component_size")
+    return comp.select(*group, "label", "id", name, "component_size", F.col("component").alias("component_key"))
 
 
 def component_sizes(components: DataFrame) -> DataFrame:
     """How many components of each size every window has."""
     group = ["window_start_ms", "window_end_ms"]
-    per = components.groupBy(*group, "component").agg(F.max("component_size").alias("component_size"))
+    per = components.groupBy(*group, "component_key").agg(F.max("component_size").alias("component_size"))
     return per.groupBy(*group, "component_size").agg(F.count(F.lit(1)).alias("components"))

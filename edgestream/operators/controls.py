@@ -3,9 +3,9 @@
 Each edge takes the control row valid at its time (``valid_from_ms <= t < valid_to_ms``),
 or the defaults before the first row.  The control history is bounded by the number of
 control messages; it is split into time buckets so the lookup is an equi-join on the bucket
-plus a range check.  Buckets cover only the time range of the edges, and there are at most
+plus a range check.  Buckets span nine tenths of the controls, and there are at most
 ``MAX_BUCKETS`` of them, so the broadcast side has at most that many rows more than there are
-control messages, whatever times the messages carry.
+control messages, whatever times the messages carry, and the edges are read once.
 """
 
 from __future__ import annotations
@@ -21,16 +21,10 @@ MAX_BUCKETS = 20_000
 _LONG_MAX = 9_223_372_036_854_775_807
 
 
-def _bucketed_controls(controls: DataFrame, first_ms: int, last_ms: int, bucket_ms: int,
-                       extra: list[str]) -> DataFrame:
-    """Control rows that hold at some time from ``first_ms`` to ``last_ms``, one for each bucket."""
-    vf, vt = F.col("valid_from_ms"), F.coalesce("valid_to_ms", F.lit(_LONG_MAX))
-    lo = F.expr(f"(greatest(valid_from_ms, {first_ms}L) - {first_ms}L) div {bucket_ms}L")
-    hi = F.expr(f"(least(coalesce(valid_to_ms, {_LONG_MAX}L) - 1, {last_ms}L) - {first_ms}L) div {bucket_ms}L")
-    return (controls.filter((vt > vf) & (vf <= last_ms) & (vt > first_ms))
-            .select(F.col("seq").alias("control_seq"), "window_ms", "slide_ms", "vertex_filter",
-                    "edge_filter", "with_grouping", *extra, vf.alias("_vf"), vt.alias("_vt"),
-                    F.explode(F.sequence(lo, hi)).alias("_bucket")))
+def _bucket(t: Column, first: int, width: int, last: int) -> Column:
+    """Number of the time bucket that holds ``t``; the outer ones hold all times beyond them."""
+    place = (t.cast("double") - F.lit(float(first))) / F.lit(float(width))  # doubles keep the order of any times
+    return F.greatest(F.least(F.floor(place), F.lit(last)), F.lit(0)).cast("int")
 
 
 def attach_controls(df: DataFrame, controls: DataFrame, time_col: Column | str = "ts_ms",
@@ -43,21 +37,19 @@ def attach_controls(df: DataFrame, controls: DataFrame, time_col: Column | str =
     """
     extra = extra or []
     t = F.col(time_col) if isinstance(time_col, str) else time_col
-    # controls only hold from the first one on; buckets get wider where the range is long
-    start = controls.agg(F.min("valid_from_ms")).first()[0]
-    times = df.select(t.alias("t"))
-    first, last = (None, None) if start is None else times.where(F.col("t") >= start).agg(
-        F.min("t"), F.max("t")).first()
-    if first is None:
-        stamped = df.select("*", *[F.lit(None).alias(c) for c in SETTINGS + extra])
-    else:
-        bucket_ms = max(bucket_ms, -(-(last - first + 1) // MAX_BUCKETS))
-        right = F.broadcast(_bucketed_controls(controls, first, last, bucket_ms, extra))
-        left = df.withColumn("_t", t).withColumn("_lb", F.when(
-            F.col("_t") >= first, F.expr(f"(_t - {first}L) div {bucket_ms}L")))
-        cond = ((left["_lb"] == right["_bucket"]) & (left["_t"] >= right["_vf"])
-                & (left["_t"] < right["_vt"]))
-        stamped = left.join(right, cond, "left").drop("_t", "_lb", "_bucket", "_vf", "_vt")
+    # buckets span most controls; a few with odd times don't make them wider
+    first, end = controls.agg(F.percentile_approx("valid_from_ms", F.array(F.lit(0.05), F.lit(0.95))).alias("p")).first()["p"] or (0, 0)
+    width = max(bucket_ms, -(-(end - first) // MAX_BUCKETS))
+    last = (end - first) // width + 1
+    until = F.coalesce("valid_to_ms", F.lit(_LONG_MAX))
+    held = F.sequence(_bucket(F.col("valid_from_ms"), first, width, last), _bucket(until, first, width, last))
+    right = F.broadcast(controls.where(until > F.col("valid_from_ms")).select(
+        F.col("seq").alias("control_seq"), "window_ms", "slide_ms", "vertex_filter", "edge_filter", "with_grouping", *extra,
+        F.col("valid_from_ms").alias("_vf"), until.alias("_vt"), F.explode(held).alias("_bucket")))
+    left = df.withColumn("_t", t).withColumn("_lb", _bucket(F.col("_t"), first, width, last))
+    cond = ((left["_lb"] == right["_bucket"]) & (left["_t"] >= right["_vf"])
+            & (left["_t"] < right["_vt"]))
+    stamped = left.join(right, cond, "left").drop("_t", "_lb", "_bucket", "_vf", "_vt")
     return (stamped
             .withColumn("window_ms", F.coalesce("window_ms", F.lit(DEFAULT_WINDOW_MS).cast("long")))
             .withColumn("slide_ms", F.coalesce("slide_ms", F.lit(DEFAULT_SLIDE_MS).cast("long")))

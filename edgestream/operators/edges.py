@@ -7,10 +7,10 @@ lookup or join is ever needed to process a stream of edges.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ..functions.times import event_ts
@@ -93,6 +93,26 @@ def apply_step(edges: DataFrame, step: Callable[[DataFrame], DataFrame]) -> Data
     return edges.transform(step)
 
 
+#: What a user's function yields for each edge, in this order.
+MAPPED_EDGE = ("edge_id string, label string, src_id string, src_label string, dst_id string, dst_label string, "
+               "ts_ms long, props map<string,string>")
+
+
+def map_records_with(records: DataFrame, edges_of: Callable[[Row], Iterable[tuple]], reads: Sequence[str],
+                     keep: Sequence[str] = ()) -> DataFrame:
+    """A user's Python generator as a mapping from one record to any number of edges.
+
+    ``edges_of`` gets a row of the columns in ``reads`` and yields tuples as in ``MAPPED_EDGE``.
+    Mappings that column expressions can state run faster with ``map_records``.
+    """
+    @F.udtf(returnType=MAPPED_EDGE)
+    class Edges:
+        def eval(self, record: Row):
+            yield from edges_of(record)
+    found = records.lateralJoin(Edges(F.struct(*[F.col(c).outer().alias(c) for c in reads])))
+    return found.select(*keep, *[x.split()[0] for x in MAPPED_EDGE.split(", ")])
+
+
 @dataclass
 class EdgeSpec:
     """One edge a record may produce, written as Column expressions over the record."""

@@ -1,13 +1,13 @@
 """Distinct edges and vertices: window snapshots, current tables and dimensions.
 
-"Latest" is decided by an ordering struct, e.g. ``(ts_ms, seq)``; a null time sorts below
-any value.  ``max_by`` keeps one candidate per key in each task before the shuffle, so a
-vertex or edge that occurs in a third of all rows costs one row per task, not one huge group.
+"Latest" is decided by ``(ts_ms, seq)``; a null time sorts below any value.  Each task keeps one
+candidate per key before the shuffle, so a vertex or edge that occurs in a third of all rows
+costs one row per task, not one huge group.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.windows import assign_windows, floor_to
@@ -24,14 +24,35 @@ def _latest(cols: list[str], order: list[str]):
     return F.max_by(F.struct(*cols), F.struct(*order))
 
 
-def snapshot_edges(edges: DataFrame, window_ms, slide_ms, columns: list[str] | None = None,
-                   order: tuple[str, ...] = ("ts_ms", "seq")) -> DataFrame:
-    """One row per window and edge id, at its latest version within that window."""
-    columns = columns or SNAPSHOT_EDGE
-    rest = [c for c in columns if c != "edge_id"]
-    win = assign_windows(edges.select(*dict.fromkeys([*columns, *order])), window_ms, slide_ms)
-    out = win.groupBy(*W, "edge_id").agg(_latest(rest, list(order)).alias("_r"))
-    return out.select(*W, "edge_id", *[F.col(f"_r.{c}").alias(c) for c in rest])
+#: More than any 64-bit number.
+_STEP = "10000000000000000000"
+
+
+def time_rank(number: Column) -> Column:
+    """``ts_ms`` (null below all) and then ``number`` as one decimal.
+
+    Spark finds its maximum by hashing; a struct, or wide columns beside it, would be sorted.
+    """
+    ts = F.coalesce(F.col("ts_ms"), F.lit(-2**63)).cast("decimal(19,0)")
+    return (ts * F.lit(_STEP).cast("decimal(20,0)")).cast("decimal(38,0)") + number.cast("decimal(19,0)")
+
+
+def ranked_number(rank: Column) -> Column:
+    """The number in a ``time_rank``; it must not be negative."""
+    return F.pmod(rank, F.lit(_STEP).cast("decimal(20,0)")).cast("long")
+
+
+def snapshot_edges(edges: DataFrame, window_ms, slide_ms, columns: list[str] | None = None) -> DataFrame:
+    """One row per window and edge id, at its latest version within that window.
+
+    Only ids, times and ``seq``, which must be unique, are repeated for each window; the other
+    columns are joined to the latest rows.
+    """
+    rest = [c for c in columns or SNAPSHOT_EDGE if c not in ("edge_id", "seq")]
+    win = assign_windows(edges.select("edge_id", "ts_ms", time_rank(F.col("seq")).alias("_rank")), window_ms, slide_ms)
+    out = win.groupBy(*W, "edge_id").agg(F.max("_rank").alias("_rank"))
+    latest = out.select(*W, "edge_id", ranked_number(F.col("_rank")).alias("seq"))
+    return latest.join(edges.select("seq", *rest), "seq").select(*W, *(columns or SNAPSHOT_EDGE))
 
 
 def window_occurrences(edges: DataFrame, window_ms, slide_ms, with_props: bool = True,
@@ -42,13 +63,20 @@ def window_occurrences(edges: DataFrame, window_ms, slide_ms, with_props: bool =
     return assign_windows(occ, window_ms, slide_ms)
 
 
-def snapshot_vertices(edges: DataFrame, window_ms, slide_ms,
-                      order: tuple[str, ...] = ("ts_ms", "seq")) -> DataFrame:
+def _with_props(latest: DataFrame, edges: DataFrame, rank: str) -> DataFrame:
+    """Add the properties of the occurrence that each row's ``rank`` (of ``2 * seq + role``) names."""
+    number = ranked_number(F.col(rank))
+    found = latest.withColumn("_seq", F.shiftright(number, 1)).withColumn("_role", number.bitwiseAND(1))
+    sides = edges.select(F.col("seq").alias("_seq"), "src_props", "dst_props")
+    return found.join(sides, "_seq").withColumn("props", F.when(F.col("_role") == 0, F.col("src_props")).otherwise(F.col("dst_props")))
+
+
+def snapshot_vertices(edges: DataFrame, window_ms, slide_ms) -> DataFrame:
     """One row per window and (label, id) vertex with the props of its latest occurrence;
     the target wins within one row, even when its props are null."""
-    occ = window_occurrences(edges, window_ms, slide_ms, order=order)
-    return (occ.groupBy(*W, "label", "id")
-            .agg(F.max_by("props", F.struct(*order, "role")).alias("props")))
+    occ = window_occurrences(edges, window_ms, slide_ms, with_props=False)
+    latest = occ.groupBy(*W, "label", "id").agg(F.max(time_rank(2 * F.col("seq") + F.col("role"))).alias("_rank"))
+    return _with_props(latest, edges, "_rank").select(*W, "label", "id", "props")
 
 
 def graph_size(edges: DataFrame, window_ms, slide_ms) -> DataFrame:
@@ -68,10 +96,9 @@ def graph_size(edges: DataFrame, window_ms, slide_ms) -> DataFrame:
 def latest_edges(edges: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per edge id: its latest row by (ts_ms, seq), and ``versions`` rows seen."""
     columns = columns or CURRENT_EDGE
-    rest = [c for c in columns if c != "edge_id"]
-    out = edges.groupBy("edge_id").agg(
-        _latest(rest, ["ts_ms", "seq"]).alias("_r"), F.count(F.lit(1)).alias("versions"))
-    return out.select("edge_id", *[F.col(f"_r.{c}").alias(c) for c in rest], "versions")
+    out = edges.groupBy("edge_id").agg(F.max(time_rank(F.col("seq"))).alias("_rank"), F.count(F.lit(1)).alias("versions"))
+    latest = out.select("versions", ranked_number(F.col("_rank")).alias("seq"))
+    return latest.join(edges.select(*columns), "seq").select(*columns, "versions")
 
 
 def not_merged(batch: DataFrame, merged: DataFrame | None) -> DataFrame:
@@ -118,15 +145,14 @@ def first_copies(edges: DataFrame, key: str = "edge_id", order: str = "record_id
 def vertex_dimension(edges: DataFrame) -> DataFrame:
     """One row per (label, id) vertex: latest props, occurrences, first and last time seen.
 
-    ``_order`` keeps the (ts_ms, seq, role) of the latest occurrence so later batches can be
-    merged with ``merge_vertex_dimension``.
+    ``_order`` ranks the latest occurrence, so later batches can be merged with
+    ``merge_vertex_dimension``.
     """
-    occ = endpoint_occurrences(edges, extra=["ts_ms", "seq"], with_props=True)
-    order = F.struct("ts_ms", "seq", "role")
-    return occ.groupBy("label", "id").agg(
-        F.max_by("props", order).alias("props"), F.count(F.lit(1)).alias("occurrences"),
-        F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms"),
-        F.max(order).alias("_order"))
+    occ = endpoint_occurrences(edges, extra=["ts_ms", "seq"])
+    latest = occ.groupBy("label", "id").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms"),
+        F.max(time_rank(2 * F.col("seq") + F.col("role"))).alias("_order"))
+    return _with_props(latest, edges, "_order").select("label", "id", "props", "occurrences", "first_ms", "last_ms", "_order")
 
 
 def merge_vertex_dimension(both: DataFrame) -> DataFrame:

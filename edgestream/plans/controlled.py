@@ -20,8 +20,13 @@ def load_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return src.control_history(read_table(spark, base_dir, "control_messages"))
 
 
-def control_history(spark, base_dir) -> DataFrame:
-    """Settings history: one row per valid control message with its validity interval."""
+def control_history(spark, base_dir, controls_path: str | None = None, rejects_path: str | None = None) -> DataFrame:
+    """Settings history: one row per valid control message with its validity interval.
+
+    With paths, the history with its ids and version texts, and the rejected messages, are written there.
+    """
+    if controls_path and rejects_path:
+        src.build_controls(read_table(spark, base_dir, "control_messages"), controls_path, rejects_path)
     return load_history(spark, base_dir)
 
 

@@ -18,6 +18,8 @@ from ..operators.ordering import running_max_before
 from ..session import shared_dir
 from ..sources.tables import read_table
 from ..streaming.ingest import merge_into_table
+from ..streaming.publish import publish
+from ..streaming.stored import read_batches
 
 WINDOW_MS = 3_600_000
 SLIDE_MS = 1_200_000
@@ -193,11 +195,11 @@ def user_touch_windows(spark, base_dir, window_ms: int = 21_600_000,
 
 
 def window_components(spark, base_dir, window_ms=WINDOW_MS, slide_ms=SLIDE_MS) -> DataFrame:
-    return comp.window_components(load_edges(spark, base_dir), window_ms, slide_ms)
+    return comp.window_components(load_edges(spark, base_dir), window_ms, slide_ms).drop("component_key")
 
 
 def window_component_sizes(spark, base_dir, window_ms=WINDOW_MS, slide_ms=SLIDE_MS):
-    return comp.component_sizes(window_components(spark, base_dir, window_ms, slide_ms))
+    return comp.component_sizes(comp.window_components(load_edges(spark, base_dir), window_ms, slide_ms))
 
 
 def batch_frames(spark, base_dir, window_ms=WINDOW_MS, slide_ms=SLIDE_MS,
@@ -211,16 +213,25 @@ def edge_frames(spark, base_dir) -> DataFrame:
 
 
 def render_frames(spark, base_dir, window_ms=WINDOW_MS, slide_ms=SLIDE_MS,
-                  frame_size: int = frames.FRAME_SIZE) -> DataFrame:
-    return frames.render_frames(load_edges(spark, base_dir), window_ms, slide_ms, frame_size)
+                  frame_size: int = frames.FRAME_SIZE, frames_path: str | None = None,
+                  topic: dict[str, str] | None = None) -> DataFrame:
+    """Each window's frames as JSON; with ``frames_path`` also written there, and sent to a ``topic``."""
+    rendered = frames.render_frames(load_edges(spark, base_dir), window_ms, slide_ms, frame_size)
+    if frames_path is None:
+        return rendered
+    publish(rendered, frames_path, 0, ["window_start_ms", "window_end_ms", "frame_no"], topic)
+    return read_batches(spark, frames_path)
 
 
 def _nodes(spark, base_dir):
     return read_table(spark, base_dir, "shard_nodes")
 
 
-def shard_edges(spark, base_dir) -> DataFrame:
+def shard_edges(spark, base_dir, path: str | None = None) -> DataFrame:
+    """The output shard of every edge; with ``path`` the edges are also written there, by shard."""
     out = sharding.shard_edges(load_edges(spark, base_dir), _nodes(spark, base_dir))
+    if path:
+        sharding.write_sharded(out, path)
     return out.select("seq", "edge_id", "node_name")
 
 

@@ -7,17 +7,21 @@ split self-loops); raw window snapshots; batched frames per window and grouping
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.objects import with_object
 from ..functions.render import JSON_OPTS, frame_json, version_text
 from ..functions.windows import assign_windows, count_in_windows
 from ..operators import controls as ctl
 from ..operators import filters, frames, snapshots, summary
-from ..operators.edges import EdgeSpec, empty_props, map_records
+from ..operators.edges import EdgeSpec, empty_props, map_records, map_records_with
 from ..sources import social
 from ..sources.controls import DEFAULT_SLIDE_MS, DEFAULT_WINDOW_MS, control_history
 from ..sources.tables import read_table, spread
+from ..streaming.publish import publish
 from .feeds import controlled_feed
 
 WINDOW_MS = 3_600_000
@@ -75,9 +79,7 @@ def dedup_social_edges(spark, base_dir) -> DataFrame:
 def post_mapping_specs() -> list[EdgeSpec]:
     """Example user mapping: every message with a relation gives its edge and, for posts
     authored by a user, a reverse ``AuthoredBy`` edge; messages with no ids give nothing."""
-    m = F.from_json(F.col("value"), "id STRING, label STRING, source STRUCT<id: STRING, "
-                                    "label: STRING>, target STRUCT<id: STRING, label: STRING>, "
-                                    "timestamp STRING")
+    m = F.col("message")
     src, src_label = m["source"]["id"], m["source"]["label"]
     dst, dst_label = m["target"]["id"], m["target"]["label"]
     ts = m["timestamp"].try_cast("long")
@@ -91,10 +93,16 @@ def post_mapping_specs() -> list[EdgeSpec]:
     ]
 
 
-def custom_edge_mapping(spark, base_dir, specs: list[EdgeSpec] | None = None) -> DataFrame:
-    """Apply a user's record-to-edges mapping to the raw topic (default: ``post_mapping_specs``)."""
-    return map_records(load_messages(spark, base_dir), specs or post_mapping_specs(),
-                       keep=["record_id"])
+def custom_edge_mapping(spark, base_dir, mapping: list[EdgeSpec] | Callable[[Row], Iterable[tuple]] | None = None) -> DataFrame:
+    """Apply a user's record-to-edges mapping to the raw topic (default: ``post_mapping_specs``).
+
+    A mapping is a list of specs over ``message``, the parsed text, or a Python generator that gets
+    a row of ``record_id, value, message`` (see ``map_records_with``).
+    """
+    parsed = with_object(load_messages(spark, base_dir), "message", "value", social.NESTED_SCHEMA)
+    if callable(mapping):
+        return map_records_with(parsed, mapping, ["record_id", "value", "message"], keep=["record_id"])
+    return map_records(parsed, mapping or post_mapping_specs(), keep=["record_id"])
 
 
 def social_feed(spark, base_dir) -> DataFrame:
@@ -114,9 +122,15 @@ def controlled_summary(edges: DataFrame, history: DataFrame, window_ms, slide_ms
     return summary.split_summary_sources(merged).select(*W, *TRIPLE, "edge_count")
 
 
-def social_summary(spark, base_dir, window_ms=WINDOW_MS, slide_ms=SLIDE_MS) -> DataFrame:
-    return controlled_summary(load_edges(spark, base_dir), load_history(spark, base_dir),
-                              window_ms, slide_ms)
+def social_summary(spark, base_dir, window_ms=WINDOW_MS, slide_ms=SLIDE_MS, frames_path: str | None = None,
+                   topic: dict[str, str] | None = None) -> DataFrame:
+    """Label counts per window under the control valid at its end; with ``frames_path`` their frames
+    are also written there, and sent to a ``topic``."""
+    counts = controlled_summary(load_edges(spark, base_dir), load_history(spark, base_dir),
+                                window_ms, slide_ms)
+    if frames_path:
+        publish(summary_frames(counts), frames_path, 0, [*W, "frame_no"], topic)
+    return counts
 
 
 def summary_frames(counts: DataFrame, version=None) -> DataFrame:
@@ -148,9 +162,14 @@ def controlled_snapshots(edges: DataFrame, history: DataFrame, window_ms, slide_
     return latest.select(*W, "edge_id", *[F.col(f"_r.{c}").alias(c) for c in rest])
 
 
-def social_snapshots(spark, base_dir, window_ms=WINDOW_MS, slide_ms=SLIDE_MS) -> DataFrame:
+def social_snapshots(spark, base_dir, window_ms=WINDOW_MS, slide_ms=SLIDE_MS, frames_path: str | None = None,
+                     topic: dict[str, str] | None = None) -> DataFrame:
+    """Each window's edges that pass the control valid at its end, each at its latest version; with
+    ``frames_path`` their frames are also written there, and sent to a ``topic``."""
     snap = controlled_snapshots(load_edges(spark, base_dir), load_history(spark, base_dir),
                                 window_ms, slide_ms)
+    if frames_path:
+        publish(snapshot_frames(snap), frames_path, 0, [*W, "frame_no"], topic)
     return snap.select(*W, "edge_id", "label", "src_id", "src_label", "dst_id", "dst_label",
                        "ts_ms", "seq")
 

@@ -5,7 +5,7 @@ repeated keys."""
 import datetime as dt
 from collections import Counter, defaultdict
 
-from edgestream.operators.components import window_components
+from edgestream.operators.components import component_sizes, window_components
 from edgestream.plans import controlled, graph, social, trips
 
 from .test_jobs import control_at, windows_of
@@ -184,3 +184,6 @@ def test_labels_with_colons_stay_apart(spark):
     got = sorted((r.label, r.id, r.component, r.component_size) for r in window_components(edges, 10, 10).collect())
     assert got == [("a", "b:c", "a:b:c", 3), ("a:b", "c", "a:b:c", 2), ("x", "1", "a:b:c", 2),
                    ("y", "2", "a:b:c", 3), ("y", "3", "a:b:c", 3)]
+    alike = edges.where("ts_ms = 5").unionByName(spark.createDataFrame([("q", "1", "q", "2", 5)], edges.schema))
+    sizes = component_sizes(window_components(alike, 10, 10)).collect()
+    assert [(r.component_size, r.components) for r in sizes] == [(2, 3)]

@@ -15,11 +15,11 @@ from edgestream.operators.controls import attach_controls
 from edgestream.sources import controls, social, trips
 
 AUTHOR_RECORD = json.dumps({
-    "id": "926-65-2447", "label": "Author", "remark": "Weibo",
-    "source": {"id": "016-47-5173", "label": "User", "name": "Ann", "city": "Oslo",
+    "id": "edge-1", "label": "Author", "remark": "Weibo",
+    "source": {"id": "user-1", "label": "User", "name": "Ann", "city": "Oslo",
                "age": 28, "gender": "f"},
-    "target": {"id": "600-41-0682", "label": "Weibo", "name": "post text", "agent": "web"},
-    "timestamp": "1621851652216"})
+    "target": {"id": "post-1", "label": "Weibo", "name": "post text", "agent": "web"},
+    "timestamp": "1700000000123"})
 
 
 def messages(spark, values):
@@ -36,7 +36,7 @@ def test_single_record_groups_to_author_user_weibo(spark):
     row = filters.controlled_grouping(stamped).first()
     assert f"{row.label}-{row.src_id}-{row.dst_id}-{row.edge_count}" == "Author-User-Weibo-1"
     e = edges.first()
-    assert e.ts_ms == 1621851652216 and e.props == {"remark": "Weibo"}
+    assert e.ts_ms == 1700000000123 and e.props == {"remark": "Weibo"}
     assert e.src_props == {"name": "Ann", "city": "Oslo", "age": "28", "gender": "f"}
     assert e.dst_props == {"name": "post text", "agent": "web"}
 

@@ -56,8 +56,8 @@ def fed(spark, edges, settings, open_after, keys):
     return want
 
 
-def test_live_social_feed(spark, odd_dir, scratch):
-    base = odd_dir
+def test_live_social_feed(spark, small_dir, scratch):
+    base = small_dir
     out = restarted(spark, base, jobs.live_social_feed, "social_messages", "record_id", scratch)
     messages = read_table(spark, base, "social_messages")
     edges = social.load_edges(spark, base).drop("props", "src_props", "dst_props").join(
@@ -117,8 +117,8 @@ def kept_social(spark, base):
     return [e for e in edges if seen[e.record_id] is None or e.ts_ms >= seen[e.record_id] - jobs.DELAY_MS], top
 
 
-def test_social_batches_stream(spark, odd_dir, scratch):
-    base = odd_dir
+def test_social_batches_stream(spark, small_dir, scratch):
+    base = small_dir
     size = 7
     out = restarted(spark, base, jobs.social_batches_stream, "social_messages", "record_id", scratch, frame_size=size)
     history = sorted(social.load_history(spark, base).collect(), key=lambda c: (c.valid_from_ms, c.seq))

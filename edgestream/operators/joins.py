@@ -16,12 +16,21 @@ def look_up(rows: DataFrame, table: DataFrame, keys: list[str], anywhere: Column
     tasks, and rows with such a key are dealt out by ``anywhere``, so no task gets all of them.
     Null keys find nothing.
     """
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("weight"))
     found = F.struct(*[c for c in table.columns if c not in keys])
-    groups = table.select(*keys, found.alias("_found")).join(counts, keys).checkpoint()
-    bound = (groups.agg(F.sum("_n")).first()[0] or 0) / COMMON
-    common = groups.where(F.col("_n") > bound).select(*keys, F.col("_found").alias("_common"))
-    rare = groups.where(F.col("_n") <= bound).select(*keys, F.lit(0).alias("_deal"), F.col("_found").alias("_rare"))
+    groups = table.select(*keys, found.alias(name)).join(counts, keys).checkpoint()
+    bound = (groups.agg(F.sum("weight")).first()[0] or 0) / COMMON
+    return look_up_weighed(rows, groups, keys, anywhere, "_group", bound).withColumn("_group", F.col(f"_group.{name}")).withColumnRenamed("_group", name)
+
+
+def look_up_weighed(rows: DataFrame, table: DataFrame, keys: list[str], anywhere: Column, name: str, bound: float) -> DataFrame:
+    """As ``look_up``, where ``table`` has a column ``weight``: at least the number of rows with the key.
+
+    Keys that weigh more than ``bound`` are common.  The caller sees to it that these are few.
+    """
+    found = F.struct(*[c for c in table.columns if c not in (*keys, "weight")])
+    common = table.where(F.col("weight") > bound).select(*keys, found.alias("_common"))
+    rare = table.where(F.col("weight") <= bound).select(*keys, F.lit(0).alias("_deal"), found.alias("_rare"))
     settled = F.col("_common").isNotNull() | F.greatest(*[F.col(k).isNull() for k in keys], F.lit(False))
     deal = F.when(settled, 1 + F.pmod(F.xxhash64(anywhere), F.lit(COMMON))).otherwise(0).cast("int")
     dealt = rows.join(F.broadcast(common), keys, "left").withColumn("_deal", deal)

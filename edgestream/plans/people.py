@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators import influence, snapshots
+from ..operators import communities, influence, snapshots
 from ..operators.forest import roots
 from ..operators.joins import look_up
 from ..operators.ordering import with_previous
@@ -68,11 +68,21 @@ def user_interactions(spark, base_dir) -> DataFrame:
         F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms"))
 
 
+def _fan_links(spark, base_dir) -> DataFrame:
+    """Distinct links ``src, dst`` between different users."""
+    fans = graph.load_edges(spark, base_dir).where("label = 'Fans' and src_label = 'User' and dst_label = 'User' and src_id != dst_id")
+    return fans.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst")).distinct()
+
+
 def user_influence(spark, base_dir, error: float = 1e-3) -> DataFrame:
     """Influence of every user over the graph of Fans edges, each value within ``error`` of the exact one."""
-    fans = graph.load_edges(spark, base_dir).where("label = 'Fans' and src_label = 'User' and dst_label = 'User' and src_id != dst_id")
-    links = fans.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst")).distinct()
-    return influence.influence(links, error=error).select(F.col("node").alias("user_id"), "influence", "links_in", "links_out")
+    return influence.influence(_fan_links(spark, base_dir), error=error).select(F.col("node").alias("user_id"), "influence", "links_in", "links_out")
+
+
+def user_communities(spark, base_dir) -> DataFrame:
+    """The community of every user: users that Fans edges link closely, whichever way they point."""
+    pairs = _fan_links(spark, base_dir).select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    return communities.communities(pairs).withColumnsRenamed({"node": "user_id", "community": "community_id"})
 
 
 def vertex_history(spark, base_dir) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgestream.operators import joins
+from edgestream.operators.communities import communities
 from edgestream.operators.forest import roots
 from edgestream.operators.influence import influence
 from edgestream.operators.ordering import with_previous
@@ -212,3 +213,71 @@ def test_trending_tags(spark, small_dir, scratch):
             want |= {(h * hour, i + 1, tag, n, previous, -score) for i, (score, _, tag, n, previous) in enumerate(sorted(tags)[:10])}
     got = out.collect()
     assert want and len(got) == len(want) and set(map(tuple, got)) == want
+
+
+def modularity(pairs, member):
+    inside, ends = Counter(member[a] for a, b in pairs if member[a] == member[b]), Counter(member[u] for pair in pairs for u in pair)
+    return sum(inside[c] / len(pairs) - (n / 2 / len(pairs)) ** 2 for c, n in ends.items())
+
+
+def louvain(pairs):
+    """Nodes move one by one while that raises the modularity; then communities move as nodes do."""
+    total, near = 2 * len(pairs), defaultdict(Counter)
+    for a, b in pairs:
+        near[a][b] += 1
+        near[b][a] += 1
+    member = {u: u for u in near}
+    while True:
+        degree = {u: sum(near[u].values()) for u in near}
+        own, size, moved, again = {u: u for u in near}, Counter(degree), False, True
+        while again:
+            again = False
+            for u in sorted(near):
+                ties, size[own[u]] = Counter({own[u]: 0}), size[own[u]] - degree[u]
+                for v, n in near[u].items():
+                    ties[own[v]] += n * (v != u)
+                score = {c: n - degree[u] * size[c] / total for c, n in ties.items()}
+                best = max(sorted(score), key=score.get)
+                if score[best] > score[own[u]] + 1e-9:
+                    own[u], moved, again = best, True, True
+                size[own[u]] += degree[u]
+        if not moved:
+            return member
+        member, merged = {u: own[c] for u, c in member.items()}, defaultdict(Counter)
+        for u in near:
+            for v, n in near[u].items():
+                merged[own[u]][own[v]] += n
+        near = merged
+
+
+def check_communities(pairs, rows):
+    """Names, sizes, connection and quality of a division given as (node, community, size)."""
+    member, near = {u: c for u, c, _ in rows}, defaultdict(set)
+    assert len(rows) == len(member) and member.keys() == {u for pair in pairs for u in pair}
+    for a, b in pairs:
+        if member[a] == member[b]:
+            near[a].add(b)
+            near[b].add(a)
+    sizes = Counter(member.values())
+    for name, size in sizes.items():
+        reached, ahead = {name}, [name]
+        while ahead:
+            ahead = [v for v in near[ahead.pop()] if v not in reached and not reached.add(v)] + ahead
+        assert len(reached) == size and min(reached) == name
+    assert all(n == sizes[c] for _, c, n in rows)
+    assert modularity(pairs, member) >= 0.95 * modularity(pairs, louvain(pairs))
+
+
+def test_communities_of_a_busy_node_and_close_groups(spark):
+    groups = {(10 * g + i, 10 * g + j) for g in range(1, 13) for i in range(6) for j in range(i + 1, 6)}
+    pairs = groups | {(10 * g + 5, 10 * g + 10) for g in range(1, 12)} | {(0, 200 + i) for i in range(60)} | {(0, 10)}
+    got = communities(spark.createDataFrame(sorted(pairs), "a long, b long")).collect()
+    check_communities(pairs, [tuple(r) for r in got])
+    assert communities(spark.createDataFrame([], "a long, b long")).collect() == []
+
+
+def test_user_communities(spark, small_dir):
+    edges = spark.read.parquet(f"{small_dir}/graph_edges.parquet").collect()
+    pairs = {tuple(sorted((e.src_id, e.dst_id))) for e in edges
+             if (e.label, e.src_label, e.dst_label) == ("Fans", "User", "User") and e.src_id != e.dst_id}
+    check_communities(pairs, [tuple(r) for r in people.user_communities(spark, small_dir).collect()])

@@ -12,10 +12,11 @@ import re
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .frames import free_name, numbered
+from ..session import shared_dir
+from .frames import numbered
 
 
 @dataclass(frozen=True)
@@ -66,63 +67,66 @@ def _extend(ways: list[tuple[str, frozenset[str]]], parsed) -> list[tuple[str, f
     return ways
 
 
-def _spans(text: Column, rule: Rule, number: int) -> Column:
-    """Array of (start, kind, end) of a rule's matches, in characters."""
+def _pieces(text: Column, rule: Rule, number: int) -> Column:
+    """Array of a rule's matches in order, each with the characters since the one before and its own."""
     pattern = F.lit(rule.pattern)
     pieces = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"),
                           F.regexp_extract_all(text, pattern, F.lit(0)).alias("hit"),
                           F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("part"))
+    return F.when(text.rlike(rule.pattern), F.transform(pieces, lambda piece, place: F.struct(
+        F.lit(number).alias("kind"), place.alias("place"), F.length(piece["gap"]).alias("gap"),
+        F.length(piece["hit"]).alias("chars"), (F.length(piece["part"]) >= max(rule.min_chars, 1)).alias("good"))))
 
-    def step(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.length(piece["gap"])
-        end = start + F.coalesce(F.length(piece["hit"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end"))
-        good = F.coalesce(F.length(piece["part"]) >= max(rule.min_chars, 1), F.lit(False))
-        return F.struct(end.alias("at"), F.when(good, F.concat(state["found"], F.array(span)))
-                        .otherwise(state["found"]).alias("found"))
-    none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
-    found = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("found")), step,
-                        lambda state: state["found"])
-    return F.when(text.rlike(rule.pattern), found).otherwise(none)
+
+def _matches(texts: DataFrame, rules: dict[int, Rule]) -> DataFrame:
+    """One narrow row for each match of ``rules``, by their numbers."""
+    none = F.array().cast("array<struct<kind:int,place:int,gap:int,chars:int,good:boolean>>")
+    return texts.select("row", F.inline(F.concat(*[F.coalesce(_pieces(F.col("text"), r, i), none) for i, r in rules.items()])))
+
+
+def _able(texts: DataFrame, queries: list[list[frozenset[str]]]) -> DataFrame:
+    """The texts that hold all trigrams of some set, found by intersecting the trigrams' postings.
+
+    The lengths of the posting lists tell the rarest trigram of each set.  A text without any of
+    these is left out where it is read, so that few texts are sent to meet the intersection.
+    """
+    shared_dir(texts.sparkSession)
+    sets = sorted({s for q in queries for s in q}, key=sorted)
+    wanted = sorted(frozenset().union(*sets))
+    lower = F.lower("text")
+    postings = texts.select("row", F.explode(F.array_compact(F.array(
+        *[F.when(F.contains(lower, F.lit(t)), F.lit(t)) for t in wanted]))).alias("trigram")).checkpoint()
+    sizes = {r["trigram"]: r["n"] for r in postings.groupBy("trigram").agg(F.count(F.lit(1)).alias("n")).collect()}
+    rarest = sorted({min(sorted(s), key=lambda t: sizes.get(t, 0)) for s in sets})
+    has = {t: F.max(F.col("trigram") == t) for t in wanted}
+    able = reduce(lambda a, b: a | b, [reduce(lambda a, b: a & b, [has[t] for t in sorted(s)]) for s in sets])
+    rows = postings.groupBy("row").agg(able.alias("able")).where("able").select("row")
+    return texts.where(reduce(lambda a, b: a | b, [F.contains(lower, F.lit(t)) for t in rarest])).join(rows, "row")
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Add ``secrets``: an array of (start, kind, end) in order, kind being the rule's place in ``rules``.
 
     Positions count characters, ends are exclusive, and matches of one rule don't overlap.
-    Null and empty texts have no secrets.  Texts stay where they are read unless a rule can
-    match in them.  A column named ``secrets`` is replaced.
+    Null and empty texts have no secrets; repeated rows each get their own.  A column named
+    ``secrets`` is replaced.
     """
     docs, row = numbered(docs.drop("secrets"))
     texts = docs.select(F.col(row).alias("row"), F.coalesce(text_col, F.lit("")).alias("text"))
-    queries = [trigram_query(r.pattern) for r in rules]
-    everywhere = [i for i, q in enumerate(queries) if q is None]
-    indexed = [i for i, q in enumerate(queries) if q is not None]
+    queries = {i: trigram_query(r.pattern) for i, r in enumerate(rules)}
+    everywhere = {i: rules[i] for i, q in queries.items() if q is None}
+    indexed = {i: rules[i] for i, q in queries.items() if q is not None}
     found = []
     if everywhere:
-        hit = reduce(lambda a, b: a | b, [F.col("text").rlike(rules[i].pattern) for i in everywhere])
-        found.append(texts.where(hit).select("row", F.concat(
-            *[_spans(F.col("text"), rules[i], i) for i in everywhere]).alias("spans")))
+        found.append(_matches(texts, everywhere))
     if indexed:
-        wanted = sorted({t for i in indexed for s in queries[i] for t in s})
-        lower = F.lower("text")
-        postings = texts.select("row", F.explode(F.array_compact(F.array(
-            *[F.when(F.contains(lower, F.lit(t)), F.lit(t)) for t in wanted]))).alias("trigram"))
-        has = {t: F.max(F.col("trigram") == t) for t in wanted}
-        able = [reduce(lambda a, b: a | b, [reduce(lambda a, b: a & b, [has[t] for t in sorted(s)])
-                                            for s in queries[i]]) for i in indexed]
-        names = [f"rule_{i}" for i in indexed]
-        candidates = (postings.groupBy("row").agg(*[a.alias(n) for a, n in zip(able, names, strict=True)])
-                      .where(" or ".join(names)))
-        nothing = F.array().cast("array<struct<start:int,kind:int,end:int>>")
-        found.append(texts.join(candidates, "row").select("row", F.concat(
-            *[F.when(F.col(n), _spans(F.col("text"), rules[i], i)).otherwise(nothing)
-              for i, n in zip(indexed, names, strict=True)]).alias("spans")).where("size(spans) > 0"))
-    spans = reduce(DataFrame.unionByName, found).groupBy("row").agg(
-        F.array_sort(F.flatten(F.collect_list("spans"))).alias("secrets"))
-    spans = spans.withColumnRenamed("row", row)
+        found.append(_matches(_able(texts, [queries[i] for i in indexed]), indexed))
+    so_far = Window.partitionBy("row", "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.col("gap") + F.coalesce("chars", F.lit(0))).over(so_far).cast("int")  # the last piece has no match
+    spans = reduce(DataFrame.unionByName, found).repartition("row").withColumn("end", end).where("good").groupBy("row").agg(
+        F.array_sort(F.collect_list(F.struct((F.col("end") - F.col("chars")).alias("start"), "kind", "end"))).alias("secrets"))
     nothing = F.array().cast("array<struct<start:int,kind:int,end:int>>")
-    return docs.join(spans, row, "left").withColumn(
+    return docs.join(spans.withColumnRenamed("row", row), row, "left").withColumn(
         "secrets", F.coalesce("secrets", nothing)).drop(row)
 
 

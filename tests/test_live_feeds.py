@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from edgestream.operators import filters
 from edgestream.plans import graph, social, trips
+from edgestream.plans.feeds import feed_frames
 from edgestream.sources import controls as ctl
 from edgestream.sources.tables import read_table
 from edgestream.streaming import jobs
@@ -205,3 +206,15 @@ def test_frames_are_sent_to_a_topic_once(spark, small_dir, scratch):
     sent = spark.read.schema("key string, value string").json(f"{scratch}/topic").collect()
     assert sorted(r.value for r in sent) == sorted(r.payload for r in out.collect())
     assert len({r.key for r in sent}) == len(sent) > 0
+
+
+def test_edges_of_a_busy_time_are_dealt_out(spark):
+    """Edges stored together lie in many windows each; no task makes most of their frames."""
+    edges = spark.range(400).coalesce(1).select(
+        F.col("id").alias("record_id"), F.col("id").cast("string").alias("edge_id"), F.lit("Fans").alias("label"),
+        *[F.lit(v).alias(c) for c, v in (("src_id", "a"), ("src_label", "User"), ("dst_id", "b"), ("dst_label", "User"))],
+        *[F.create_map().cast("map<string,string>").alias(c) for c in ("props", "src_props", "dst_props")],
+        F.lit(10**12).alias("ts_ms"), F.lit(1000).cast("long").alias("window_ms"), F.lit(10).cast("long").alias("slide_ms"),
+        *[F.lit(None).cast("string").alias(c) for c in ("vertex_filter", "edge_filter")], F.lit(False).alias("with_grouping"))
+    made = feed_frames(edges, ["record_id"]).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in made) == 40_000 and max(r["count"] for r in made) < 20_000

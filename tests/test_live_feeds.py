@@ -218,3 +218,14 @@ def test_edges_of_a_busy_time_are_dealt_out(spark):
         *[F.lit(None).cast("string").alias(c) for c in ("vertex_filter", "edge_filter")], F.lit(False).alias("with_grouping"))
     made = feed_frames(edges, ["record_id"]).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in made) == 40_000 and max(r["count"] for r in made) < 20_000
+
+
+def test_small_batch_is_taken_in_by_many_tasks(spark, scratch):
+    rows = spark.range(20_000).select(F.col("id").alias("seq"), (F.col("id") * 7 % 1000).alias("ts_ms"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        jobs.edge_arrivals(scratch, 0).process(rows, 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stored = spark.read.parquet(f"{scratch}/edges")
+    assert stored.count() == 20_000 and stored.select("_metadata.file_path").distinct().count() > 1

@@ -229,3 +229,15 @@ def test_small_batch_is_taken_in_by_many_tasks(spark, scratch):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     stored = spark.read.parquet(f"{scratch}/edges")
     assert stored.count() == 20_000 and stored.select("_metadata.file_path").distinct().count() > 1
+
+
+def test_batch_of_one_file_is_decoded_by_many_tasks(spark, scratch):
+    parts = []
+
+    def decode(rows):
+        parts.append(rows.rdd.getNumPartitions())
+        return rows.select("*", F.col("ts_ms").alias("latest_ms"), F.lit(None).cast("string").alias("reason"))
+    arrivals = jobs.edge_arrivals(scratch, 0)
+    arrivals.decode = decode
+    arrivals.process(spark.range(100).coalesce(1).select(F.col("id").alias("seq"), F.col("id").alias("ts_ms")), 0)
+    assert parts == [spark.sparkContext.defaultParallelism]

@@ -29,6 +29,8 @@ UP = [f"up_{c}" for c in RUN]
 #: The tree of the groups' roots; a group's tree is called "n" (null) or "s" and the group.
 TOP = "top"
 PATH = "array<struct<before:string,after:string>>"
+#: Runs that one task takes; upper levels have few, and would be cut into many empty partitions.
+RUNS_IN_TASK = 10_000
 
 
 def row_hash(columns: list[Column]) -> Column:
@@ -49,11 +51,16 @@ def siblings(path: Column) -> Column:
     return F.array_join(F.transform(path, lambda step: F.concat(step["before"], step["after"])), "")
 
 
+def _stored(rows: DataFrame, most: int) -> DataFrame:
+    """Store rows, of which there are about ``most``, in as few partitions as they need."""
+    return rows.coalesce(most // RUNS_IN_TASK + 1).checkpoint()
+
+
 def _runs(nodes: DataFrame, member: Column, level: int) -> DataFrame:
     """Every ``FAN`` consecutive nodes of a tree as one row, with their members in order."""
     in_order = F.array_sort(F.collect_list(member), lambda a, b: (a["place"] - b["place"]).cast("int"))
     return nodes.groupBy(F.floor(F.col("place") / FAN).alias("run"), "tree").agg(
-        in_order.alias("members")).select("run", "tree", F.lit(level).alias("level"), "members").checkpoint()
+        in_order.alias("members")).select("run", "tree", F.lit(level).alias("level"), "members")
 
 
 def _alone() -> Column:
@@ -68,15 +75,16 @@ def _above(runs: DataFrame) -> DataFrame:
     return runs.select("tree", F.col("run").alias("place"), own.alias("hash"), F.struct(*RUN).alias("of"))
 
 
-def _climb(nodes: DataFrame, level: int) -> tuple[list[DataFrame], DataFrame]:
-    """Build trees from ``tree, place, hash, of``; returns their runs and their roots."""
+def _climb(nodes: DataFrame, level: int, number: int) -> tuple[list[DataFrame], DataFrame]:
+    """Build trees from a ``number`` of nodes (``tree, place, hash, of``); returns their runs and their roots."""
     runs, roots = [], []
     while True:
-        own = _runs(nodes, F.struct("place", "hash", "of"), level)
+        own = _stored(_runs(nodes, F.struct("place", "hash", "of"), level), number)
         first = F.col("members")[0]
         roots.append(own.where(_alone()).select("tree", first["hash"].alias("hash"), first["of"].alias("of")))
         own = own.where(~_alone())
-        if own.isEmpty():
+        number = own.count()
+        if not number:
             return runs, reduce(DataFrame.unionByName, roots)
         runs.append(own)
         nodes, level = _above(own), level + 1
@@ -89,16 +97,16 @@ def _step(place: Column, members: Column) -> Column:
     return F.struct(side(lambda m: m["place"] < place).alias("before"), side(lambda m: m["place"] > place).alias("after"))
 
 
-def _jump(pointers: DataFrame) -> DataFrame:
+def _jump(pointers: DataFrame, number: int) -> DataFrame:
     """Double the distance of all pointers until none is left."""
     while not (live := pointers.where("up_run is not null")).isEmpty():
         further = pointers.select(*[F.col(c).alias(u) for c, u in zip(RUN, UP, strict=True)],
                                   F.struct(*UP, "path", "subroot").alias("next"))
-        groups = live.groupBy(*UP).agg(F.count(F.lit(1)).alias("n")).join(further, UP).checkpoint()
+        groups = _stored(live.groupBy(*UP).agg(F.count(F.lit(1)).alias("n")).join(further, UP), number)
         moved = join_groups(live, groups, UP, F.col("run")).select(
             *RUN, *[F.col(f"next.{u}").alias(u) for u in UP], F.concat("path", "next.path").alias("path"),
             F.coalesce("subroot", "next.subroot").alias("subroot"))
-        pointers = pointers.where("up_run is null").unionByName(moved).checkpoint()
+        pointers = _stored(pointers.where("up_run is null").unionByName(moved), number)
     return pointers
 
 
@@ -116,10 +124,11 @@ def prove(rows: DataFrame, group_col: str, id_col: str, leaf_col: str = "leaf")
     leaves = ordered_position(rows.select(
         F.coalesce(F.concat(F.lit("s"), group), F.lit("n")).alias("tree"), F.col(id_col).alias("id"),
         F.col(leaf_col).alias("hash"), F.struct(*[F.col(c) for c in rows.columns]).alias("row")), ["tree"], ["id", "hash"], "place")
-    lowest = _runs(leaves, F.struct("place", "hash", "row"), 0)
-    runs, subroots = _climb(_above(lowest), 1)
+    lowest = _runs(leaves, F.struct("place", "hash", "row"), 0).checkpoint()
+    number = lowest.count()
+    runs, subroots = _climb(_above(lowest), 1, number)
     tops = ordered_position(subroots.withColumnRenamed("tree", "own"), [], ["own"], "place")
-    top_runs, tops = _climb(tops.select(F.lit(TOP).alias("tree"), "place", "hash", "of"), 0)
+    top_runs, tops = _climb(tops.select(F.lit(TOP).alias("tree"), "place", "hash", "of"), 0, number)
     root = tops.first()
     last = dict.fromkeys(RUN) if root is None else root["of"].asDict()
     reached = reduce(Column.__and__, [F.col(c).eqNullSafe(F.lit(last[c])) for c in RUN])
@@ -131,7 +140,7 @@ def prove(rows: DataFrame, group_col: str, id_col: str, leaf_col: str = "leaf")
         pointers = pointers.unionByName(member.select(
             *[F.col(f"m.of.{c}").alias(c) for c in RUN], *[F.when(~reached, F.col(c)).alias(u) for c, u in zip(RUN, UP, strict=True)],
             F.array(_step(F.col("m.place"), F.col("members"))).alias("path"), F.when(crosses, F.col("m.hash")).alias("subroot")))
-    paths = _jump(pointers.checkpoint()).select(*RUN, F.col("path").alias("further"), "subroot")
+    paths = _jump(_stored(pointers, number), number).select(*RUN, F.col("path").alias("further"), "subroot")
     own = F.when(~_alone(), F.array(_step(F.col("m.place"), F.col("members")))).otherwise(F.array().cast(PATH))
     root_hash = F.lit(None if root is None else root["hash"]).cast("string")
     proofs = lowest.join(paths, RUN, "left").select("*", F.explode("members").alias("m")).select(

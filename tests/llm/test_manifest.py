@@ -66,3 +66,21 @@ def test_empty_table_and_clashing_columns(spark):
     empty = frame(spark, []).withColumn("leaf", F.lit("x"))
     assert manifest.prove(empty, "row", "doc_id").collect() == []
     assert clashes_kept(manifest.prove(frame(spark, corpus()[:5]).withColumn("leaf", F.lit("x")), "row", "doc_id"))
+
+
+def test_upper_levels_take_few_partitions(spark, monkeypatch):
+    """A tree's upper levels have few nodes, so joins over them need no partition for each part of each level."""
+    parts, jump = [], manifest._jump
+
+    def seen(pointers, *rest):
+        parts.append(pointers.rdd.getNumPartitions())
+        return jump(pointers, *rest)
+    monkeypatch.setattr(manifest, "_jump", seen)
+    rows = spark.range(600).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"), F.sha2(F.col("id").cast("string"), 256).alias("leaf"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        proofs = manifest.prove(rows, "source", "doc_id")
+        assert proofs.where(manifest.fold(F.col("leaf"), F.col("path")) == F.col("root")).count() == 600
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert parts == [1]

@@ -5,7 +5,7 @@ repeated keys."""
 import datetime as dt
 from collections import Counter, defaultdict
 
-from edgestream.operators.components import component_sizes, window_components
+from edgestream.operators.components import component_sizes, number_vertices, window_components
 from edgestream.plans import controlled, graph, social, trips
 
 from .test_jobs import control_at, windows_of
@@ -187,3 +187,13 @@ def test_labels_with_colons_stay_apart(spark):
     alike = edges.where("ts_ms = 5").unionByName(spark.createDataFrame([("q", "1", "q", "2", 5)], edges.schema))
     sizes = component_sizes(window_components(alike, 10, 10)).collect()
     assert [(r.component_size, r.components) for r in sizes] == [(2, 3)]
+
+
+def test_vertices_are_numbered_in_the_order_of_their_keys(spark):
+    edges = spark.createDataFrame([("B", "1", "A", "2", 5), ("A", "2", None, "3", 5), ("A", "10", "B", "1", None)],
+                                  "src_label string, src_id string, dst_label string, dst_id string, ts_ms long")
+    rows, vertices = number_vertices(edges)
+    number = {(r.label, r.id): r.v for r in vertices.collect()}
+    assert sorted(number, key=number.get) == [("A", "2"), ("B", "1")]
+    assert sorted((r.a, r.b) for r in rows.where("b is not null").collect()) == [(number["B", "1"], number["A", "2"])]
+    assert [r.a for r in rows.where("b is null").collect()] == [number["A", "2"]]

@@ -197,3 +197,8 @@ def test_vertices_are_numbered_in_the_order_of_their_keys(spark):
     assert sorted(number, key=number.get) == [("A", "2"), ("B", "1")]
     assert sorted((r.a, r.b) for r in rows.where("b is not null").collect()) == [(number["B", "1"], number["A", "2"])]
     assert [r.a for r in rows.where("b is null").collect()] == [number["A", "2"]]
+
+
+def test_trip_snapshots_repeat_no_properties_for_windows(spark, odd_dir):
+    plan = trips.trip_snapshots(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate(keys=[window_start_ms" in plan

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from edgestream.operators import filters
 from edgestream.plans import graph, social, trips
+from edgestream.plans import feeds
+from edgestream.plans import trips as trip_plans
 from edgestream.plans.feeds import feed_frames
 from edgestream.sources import controls as ctl
 from edgestream.sources.tables import read_table
@@ -241,3 +243,11 @@ def test_batch_of_one_file_is_decoded_by_many_tasks(spark, scratch):
     arrivals.decode = decode
     arrivals.process(spark.range(100).coalesce(1).select(F.col("id").alias("seq"), F.col("id").alias("ts_ms")), 0)
     assert parts == [spark.sparkContext.defaultParallelism]
+
+
+def test_trip_lines_are_dealt_out_instead_of_their_edges(spark, small_dir, monkeypatch):
+    dealt = []
+    for module in (feeds, trip_plans):
+        monkeypatch.setattr(module, "deal_out", lambda rows: dealt.append(rows.columns) or rows, raising=False)
+    trip_plans.trip_feed(spark, small_dir)
+    assert len(dealt) == 1 and "value" in dealt[0]

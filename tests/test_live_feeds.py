@@ -6,9 +6,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from edgestream.operators import filters
-from edgestream.plans import graph, social, trips
-from edgestream.plans import feeds
-from edgestream.plans import trips as trip_plans
+from edgestream.plans import feeds, graph, social, trips
 from edgestream.plans.feeds import feed_frames
 from edgestream.sources import controls as ctl
 from edgestream.sources.tables import read_table
@@ -247,7 +245,7 @@ def test_batch_of_one_file_is_decoded_by_many_tasks(spark, scratch):
 
 def test_trip_lines_are_dealt_out_instead_of_their_edges(spark, small_dir, monkeypatch):
     dealt = []
-    for module in (feeds, trip_plans):
+    for module in (feeds, trips):
         monkeypatch.setattr(module, "deal_out", lambda rows: dealt.append(rows.columns) or rows, raising=False)
-    trip_plans.trip_feed(spark, small_dir)
+    trips.trip_feed(spark, small_dir)
     assert len(dealt) == 1 and "value" in dealt[0]

@@ -3,9 +3,11 @@
 A run of the join sends every set to the bucket of one token drawn from it: the least of its
 tokens in an order that the run draws at random.  Two sets draw the same token with a
 probability that is their Jaccard similarity.  Buckets that are too large are split by further
-drawn tokens, small ones are compared pair by pair with exact similarities.  Runs are repeated
-until a pair at the threshold is found with the wanted probability; runs in which buckets were
-split count for less, so more follow for the sets in them.
+drawn tokens.  Small ones are divided into groups of sets that may be similar, judged by their
+sizes and by how many of their drawn tokens are equal; only these groups are compared pair by
+pair with exact similarities, and only if no earlier run has brought the same sets together.
+Runs are repeated until a pair at the threshold is found with the wanted probability; runs in
+which buckets were split count for less, so more follow for the sets in them.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
@@ -28,7 +30,13 @@ from .frames import map_documents, numbered, table
 BUCKET_SETS, BUCKET_TOKENS = 2000, 8_000_000
 #: Splits of a bucket in one run; larger ones are then compared in tiles.
 SPLITS = 3
-SET = "row long, size int, set_a long, set_b long, draws binary"
+#: Slots of the marks that tell which texts are needed; 64 of them are one row, sent to all tasks.
+SLOTS = 1 << 24
+#: Sets, on average, whose buckets are divided in one call.
+CALL_SETS = 20_000
+#: Share of the pairs that may be missed which dividing buckets may miss; the runs have the rest.
+DIVIDING = 0.01
+SET = "row long, size int, set_a long, set_b long, draws binary, sketch binary"
 
 
 def shingles(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -52,7 +60,7 @@ def shingles(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarra
 
 
 def read_sets(texts: DataFrame, size: int, draws: int, skip: int = 0) -> DataFrame:
-    """For each text with words: size and hash of its set, and the tokens drawn from it.
+    """For each text with words: size and hash of its set, the tokens drawn from it, and a byte of each.
 
     ``skip`` tells how many draws came before, so that new ones are independent of them.
     """
@@ -74,10 +82,24 @@ def read_sets(texts: DataFrame, size: int, draws: int, skip: int = 0) -> DataFra
                     drawn[:, i] = np.minimum.reduceat(ranks, own[:-1][full])
                 both = [np.add.reduceat(mix(tokens ^ U(k)), own[:-1][full]).view(np.int64) for k in (1, 2)]
                 yield table({"row": rows[first + full], "size": np.diff(own)[full].astype(np.int32),
-                             "set_a": both[0], "set_b": both[1], "draws": [x.tobytes() for x in drawn]}, SET)
+                             "set_a": both[0], "set_b": both[1], "draws": [x.tobytes() for x in drawn],
+                             "sketch": [x.tobytes() for x in drawn.astype(np.uint8)]}, SET)
     return texts.mapInArrow(run, SET)
 
 
+def needed(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """The texts of ``rows``, and the few others that share a slot with one of them.
+
+    Rows mark slots of a table of bounded size, so that most other texts are left out where they
+    are read, not sent to a join first.
+    """
+    slot = F.pmod(F.xxhash64("row"), F.lit(SLOTS))
+    word, bit = F.shiftright(slot, 6), slot.bitwiseAND(63).cast("int")
+    marks = rows.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("marks"))
+    return (texts.withColumn("word", word).join(F.broadcast(marks), "word")
+            .where(F.getbit("marks", bit) == 1).select(*texts.columns))
+
+
 def attach_tokens(texts: DataFrame, size: int) -> DataFrame:
     """Replace ``text`` by ``tokens``, the sorted shingle hashes."""
     def compute(batch: pa.RecordBatch) -> dict[str, list]:
@@ -131,6 +153,64 @@ def roots(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.n
         left, right = new_left, new_right
 
 
+def least_equal(threshold: float, draws: int, missed: float) -> int:
+    """How many equal draws all pairs at the threshold have, but for a share of at most ``missed``."""
+    least, below = 0, (1 - threshold) ** draws
+    while below <= missed:
+        least += 1
+        below += math.comb(draws, least) * threshold ** least * (1 - threshold) ** (draws - least)
+    return least
+
+
+def unite(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the groups of each pair of items; ``group`` holds the least item of everyone's group."""
+    while len(a):
+        a, b = group[a], group[b]
+        apart = a != b
+        a, b = a[apart], b[apart]
+        np.minimum.at(group, np.maximum(a, b), np.minimum(a, b))
+        while (group[group] != group).any():
+            group[:] = group[group]
+
+
+BUCKET = "run int, key long, row long, tiles int"
+
+
+def _divide(threshold: float, least: int):
+    """Groups in whole buckets: sets linked by fitting sizes and at least ``least`` equal draws.
+
+    A group's key is the row of one of its sets.  Sets that are alone are left out.
+    """
+    def run(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values(["run", "key", "size"], ignore_index=True)
+        bucket, size = frame.groupby(["run", "key"]).ngroup().to_numpy(), frame["size"].to_numpy()
+        sketch = np.frombuffer(b"".join(frame["sketch"]), np.uint8).reshape(len(frame), -1)
+        group = np.arange(len(frame))
+        # compare each set with the next larger one, then with the one after that, while sizes fit
+        a, step = group[:-1].copy(), 1
+        while len(a):
+            a = a[a + step < len(frame)]
+            a = a[(bucket[a] == bucket[a + step]) & (size[a] >= threshold * size[a + step] - 1e-6)]
+            new = a[group[a] != group[a + step]]
+            new = new[(sketch[new] == sketch[new + step]).sum(1) >= least]
+            unite(group, new, new + step)
+            step += 1
+        rows = frame["row"].to_numpy()
+        found = pd.DataFrame({"run": frame["run"], "key": rows[group], "row": rows, "tiles": np.int32(1)})
+        return found[np.bincount(group, minlength=len(group))[group] > 1]
+    return run
+
+
+def _groups(buckets: DataFrame, sets: DataFrame, threshold: float, least: int) -> DataFrame:
+    """The buckets, divided into groups of sets that may be similar; those in tiles stay whole."""
+    small = buckets.where("tiles = 1")
+    calls = math.ceil(small.count() / CALL_SETS) or 1
+    call = F.pmod(F.xxhash64("run", "key"), F.lit(calls)).alias("call")
+    divided = (small.join(sets.select("row", "size", "sketch"), "row").groupBy(call)
+               .applyInPandas(_divide(threshold, least), BUCKET))
+    return divided.union(buckets.where("tiles > 1").select("run", "key", "row", "tiles")).checkpoint()
+
+
 LINK = "row long, other long, links long"
 
 
@@ -180,20 +260,23 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = docs.select(F.col(row).alias("row"), F.coalesce(text_col, F.lit("")).alias("text"))
     def runs_for(splits: int) -> int:
         """Runs that find a pair at the threshold, if its buckets are split so often."""
-        return math.ceil(math.log(1 - recall) / math.log(1 - threshold ** (1 + splits)))
+        return math.ceil(math.log((1 - DIVIDING) * (1 - recall)) / math.log(1 - threshold ** (1 + splits)))
     runs = runs_for(0)
-    sets = read_sets(texts, size, runs * (1 + SPLITS)).checkpoint()
+    draws = runs * (1 + SPLITS)
+    sets = read_sets(texts, size, draws).checkpoint()
     nodes = sets.groupBy("set_a", "set_b", "size").agg(F.min("row").alias("node"), F.count(F.lit(1)).alias("n_copies"))
     nodes = nodes.checkpoint()
     chosen = sets.join(nodes.select(F.col("node").alias("row")), "row")
     buckets, split, splits = _buckets(chosen, 0, runs, bucket_sets)
     if splits:
         more = runs_for(splits) - runs
-        again = read_sets(texts.join(split, "row"), size, more * (1 + SPLITS), runs * (1 + SPLITS)).checkpoint()
+        again = read_sets(needed(texts, split).join(split, "row"), size, more * (1 + SPLITS), draws).checkpoint()
         buckets = buckets.union(_buckets(again, runs, more, bucket_sets)[0])
         runs += more
+    least = least_equal(threshold, draws, DIVIDING * (1 - recall))
+    buckets = _groups(buckets, sets, threshold, least)
     # a text's places travel to it, so that its tokens are sent once to each place and nowhere else
-    filled = attach_tokens(texts.join(_tiles(buckets, runs), "row"), size).select(
+    filled = attach_tokens(needed(texts, buckets).join(_tiles(buckets, runs), "row"), size).select(
         "row", "keys", "tokens", F.inline("places"))
     links = (filled.groupBy("run", "key", "tile").applyInPandas(_compare(threshold), LINK)
              .groupBy("row", "other").agg(F.sum("links").alias("links")).checkpoint())
@@ -250,19 +333,26 @@ def _buckets(sets: DataFrame, first: int, runs: int, limit: int) -> tuple[DataFr
 
 
 def _tiles(buckets: DataFrame, runs: int) -> DataFrame:
-    """For each row its ``places`` (bucket, tile, and side that it takes there) and its keys in all runs."""
+    """For each row its ``places`` (bucket, tile, and side that it takes there) and its keys in all runs.
+
+    Buckets whose sets were all together in one bucket of an earlier run have no places.
+    """
     own = buckets.groupBy("row").agg(F.collect_list(F.struct("run", "key", "tiles")).alias("own"))
     all_keys = F.map_from_entries(F.transform("own", lambda b: F.struct(b["run"], b["key"])))
     keys = F.transform(F.sequence(F.lit(0), F.lit(runs - 1)), lambda i: F.coalesce(F.element_at(all_keys, i), F.col("row")))
+    members = own.select("row", "own", keys.alias("keys")).select("row", "keys", F.inline("own"))
+    together = [(F.col("run") > i) & (F.min(F.get("keys", F.lit(i))) == F.max(F.get("keys", F.lit(i)))) for i in range(runs)]
+    new = members.groupBy("run", "key").agg(reduce(Column.__or__, together).alias("met")).where("not met").drop("met")
+
+    share = F.pmod(F.xxhash64("row"), "tiles").cast("int")
 
-    def place(bucket, other):
-        share = F.pmod(F.xxhash64("row"), bucket["tiles"]).cast("int")
+    def place(other):
         side = F.when(share == other, 0).when(share < other, 1).otherwise(2)
-        return F.struct(bucket["run"].alias("run"), bucket["key"].alias("key"), side.alias("side"),
-                        (F.least(share, other) * bucket["tiles"] + F.greatest(share, other)).alias("tile"))
-    places = F.flatten(F.transform("own", lambda b: F.transform(
-        F.sequence(F.lit(0), b["tiles"] - 1), lambda other: place(b, other))))
-    return own.select("row", places.alias("places"), keys.alias("keys"))
+        return F.struct("run", "key", side.alias("side"),
+                        (F.least(share, other) * F.col("tiles") + F.greatest(share, other)).alias("tile"))
+    places = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), place)
+    return members.join(new, ["run", "key"]).groupBy("row").agg(
+        F.flatten(F.collect_list(places)).alias("places"), F.first("keys").alias("keys"))
 
 
 def connected(links: DataFrame) -> DataFrame:

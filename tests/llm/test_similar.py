@@ -3,9 +3,12 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from edgestream.llm.similar_texts import connected, similarity_classes
+from edgestream.llm import similar_texts
+from edgestream.llm.similar_texts import connected, least_equal, needed, similarity_classes, unite
 from edgestream.llm.vector_search import top_k
 
 from .made import WORD, clashes_kept, corpus, frame, unique
@@ -50,6 +53,45 @@ def test_similar_documents(spark, bucket_sets):
     assert sorted(r["doc_id"] for r in got if r["first_of_class"]) == sorted({r["class_id"] for r in got})
 
 
+def test_sets_are_compared_once(spark, monkeypatch):
+    """Tokens go only to sets that may be similar, and once where all runs bring the same ones together."""
+    common = "one line that a lot of otherwise different texts have in common"
+    rows = [(i, f"{common} " + " ".join(f"t{i}w{j}" for j in range(60)), None, None, i) for i in range(60)]
+    pair = [f"p{j}" for j in range(400)]
+    rows += [(100, " ".join(pair), None, None, 0), (101, " ".join([*pair, "more"]), None, None, 0)]
+    compared = spark.sparkContext.accumulator(0)
+    compare = similar_texts._compare
+
+    def counted(threshold):
+        inner = compare(threshold)
+
+        def run(frame):
+            compared.add(len(frame))
+            return inner(frame)
+        return run
+    monkeypatch.setattr(similar_texts, "_compare", counted)
+    got = similarity_classes(frame(spark, rows)).collect()
+    assert {r["doc_id"]: (r["class_id"], r["n_copies"], r["n_links"]) for r in got} == classes(rows)
+    assert compared.value == 2
+
+
+def test_needed_texts(spark):
+    texts = spark.range(1000).select(F.col("id").alias("row"), F.col("id").cast("string").alias("text"))
+    got = {r["row"] for r in needed(texts, texts.where("row % 50 = 0").select("row")).collect()}
+    assert got >= set(range(0, 1000, 50))
+    assert len(got) < 30
+    assert needed(texts, texts.where("false")).collect() == []
+
+
+def test_equal_draws_and_groups():
+    least = least_equal(0.8, 24, 1e-6)
+    missed = [sum(math.comb(24, i) * 0.8 ** i * 0.2 ** (24 - i) for i in range(n)) for n in (least, least + 1)]
+    assert missed[0] <= 1e-6 < missed[1]
+    group = np.arange(8)
+    unite(group, np.array([5, 5, 6, 1]), np.array([3, 2, 7, 1]))
+    assert group.tolist() == [0, 1, 2, 2, 4, 2, 6, 6]
+
+
 def test_odd_ids_and_no_rows(spark):
     rows = corpus()
     got = similarity_classes(frame(spark, rows)).collect()

@@ -220,6 +220,13 @@ def test_edges_of_a_busy_time_are_dealt_out(spark):
     assert sum(r["count"] for r in made) == 40_000 and max(r["count"] for r in made) < 20_000
 
 
+def test_large_batch_is_sorted_by_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr("edgestream.streaming.arrivals.TASK_RECORDS", 1_000)
+    jobs.edge_arrivals(scratch, 0).process(spark.range(40_000).select(F.col("id").alias("seq"), F.col("id").alias("ts_ms")), 0)
+    stored = spark.read.parquet(f"{scratch}/edges").groupBy("_metadata.file_path").count().collect()
+    assert sum(r["count"] for r in stored) == 40_000 and max(r["count"] for r in stored) < 8_000
+
+
 def test_small_batch_is_taken_in_by_many_tasks(spark, scratch):
     rows = spark.range(20_000).select(F.col("id").alias("seq"), (F.col("id") * 7 % 1000).alias("ts_ms"))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -11,6 +11,8 @@ from edgestream.operators import components, ordering, sharding, snapshots
 from edgestream.streaming.ingest import merge_into_table
 from edgestream.streaming.stored import write_batch
 
+from .helpers import bag
+
 
 def test_window_assignment_matches_brute_force(spark):
     rows = [(t,) for t in [0, 1, 9, 10, 11, 29, 30, 31, 59, 61, 95, 100, None]]
@@ -57,6 +59,13 @@ def test_running_max_before_matches_brute_force(spark):
         assert got == want
 
 
+def test_running_max_before_is_the_same_over_any_number_of_tasks(spark):
+    rows = [(1, 5), (2, None), (2, None), (60, 3), (60, 3), (130, 9), (131, None), (None, 4), (260, 1)]
+    df = spark.createDataFrame(rows, "seq long, ts long")
+    few, many = (bag(ordering.running_max_before(df, "seq", "ts", "seen", 50, 2, parts).collect()) for parts in (None, 7))
+    assert few == many and sum(many.values()) == len(rows)
+
+
 def union_find(pairs, nodes):
     parent = {n: n for n in nodes}
 

@@ -208,18 +208,28 @@ def test_frames_are_sent_to_a_topic_once(spark, small_dir, scratch):
     assert len({r.key for r in sent}) == len(sent) > 0
 
 
-def test_edges_of_a_busy_time_are_dealt_out(spark):
-    """Edges stored together lie in many windows each; no task makes most of their frames."""
-    edges = spark.range(400).coalesce(1).select(
+def busy_edges(spark):
+    """Edges of one time, stored together, each in a hundred windows."""
+    return spark.range(400).coalesce(1).select(
         F.col("id").alias("record_id"), F.col("id").cast("string").alias("edge_id"), F.lit("Fans").alias("label"),
         *[F.lit(v).alias(c) for c, v in (("src_id", "a"), ("src_label", "User"), ("dst_id", "b"), ("dst_label", "User"))],
         *[F.create_map().cast("map<string,string>").alias(c) for c in ("props", "src_props", "dst_props")],
         F.lit(10**12).alias("ts_ms"), F.lit(1000).cast("long").alias("window_ms"), F.lit(10).cast("long").alias("slide_ms"),
         *[F.lit(None).cast("string").alias(c) for c in ("vertex_filter", "edge_filter")], F.lit(False).alias("with_grouping"))
-    made = feed_frames(edges, ["record_id"]).groupBy(F.spark_partition_id()).count().collect()
+
+
+def test_edges_of_a_busy_time_are_dealt_out(spark):
+    """Edges stored together lie in many windows each; no task makes most of their frames."""
+    made = feed_frames(busy_edges(spark), ["record_id"]).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in made) == 40_000 and max(r["count"] for r in made) < 20_000
 
 
+def test_edges_are_not_sorted_to_deal_them_out(spark):
+    """Spark sorts what it deals out round-robin, so a task would hold all edges that it reads."""
+    plan = feed_frames(busy_edges(spark), ["record_id", "edge_id"])._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(record_id" in plan and "RoundRobinPartitioning" not in plan
+
+
 def test_large_batch_is_sorted_by_more_tasks(spark, scratch, monkeypatch):
     monkeypatch.setattr("edgestream.streaming.arrivals.TASK_RECORDS", 1_000)
     jobs.edge_arrivals(scratch, 0).process(spark.range(40_000).select(F.col("id").alias("seq"), F.col("id").alias("ts_ms")), 0)

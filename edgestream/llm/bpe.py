op7_bpe_encoding: encode and decode whole chunks instead of their words

Symptom: Encoding documents takes 1018 CPU seconds a GB, nearly all of it in Python.
Evidence: A profile of one process shows the time in splitting each chunk of text into words, looking these up one by one, and decoding with the tokenizers library.
Fix: New chunks are encoded and decoded in one call each by tiktoken, which balanced packing and alignment use already. Chunks of more than 65,536 characters, and tokenizer files that tiktoken would read differently, go the former way. Chunks are cut, joined and reused as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 932 -> 521 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 74 -> 39 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 9297 -> 3665 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 6.06 GB, longest task 214 -> 91 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 424 -> 216 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 36 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -23,6 +23,8 @@ WINDOW = 8
 CHUNK_BYTES = 1024
 #: Characters of chunks whose ids a worker keeps; beyond that it starts anew.
 KEPT_CHARS = 16 << 20
+#: Longer chunks are encoded part by part: they may hold more white space than ``tiktoken`` can read at once.
+FAST_CHARS = 1 << 16
 #: Parts of a text that end before each single space between two words; no token spans such a place.
 PIECES = re.compile(r"\s*\S+(?:(?! \S)\s+\S*)*|\s+")
 
@@ -41,7 +43,7 @@ class ChunkEncoder:
     """Encodes texts chunk by chunk; needs a tokenizer that loses nothing."""
 
     def __init__(self, path: str):
-        self.tokenizer, self.words = tokens.load(path), tokens.memo(path)
+        self.tokenizer, self.words, self.fast = tokens.load(path), tokens.memo(path), tokens.exact_byte_level(path)
         self.chunks: dict[str, tuple[np.ndarray, str]] = {}
         self.kept = 0
 
@@ -49,8 +51,12 @@ class ChunkEncoder:
         """Ids of a chunk, and the text that they decode to."""
         found = self.chunks.get(chunk)
         if found is None:
-            ids = self.words.encode(PIECES.findall(chunk))
-            found = ids, self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+            if self.fast and len(chunk) <= FAST_CHARS:
+                ids = self.fast.encode_to_numpy(chunk, allowed_special="all")
+                found = ids, self.fast.decode(ids.tolist())
+            else:
+                ids = self.words.encode(PIECES.findall(chunk))
+                found = ids, self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
             if self.kept > KEPT_CHARS:
                 self.chunks, self.kept = {}, 0
             self.chunks[chunk] = found

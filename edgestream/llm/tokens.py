@@ -168,3 +168,26 @@ def byte_level(path: str):
     special = {t["content"]: t["id"] for t in parts["added_tokens"]}
     ranks = {bytes(map(code.__getitem__, t)): i for t, i in vocabulary.items() if t not in special}
     return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
+@lru_cache(maxsize=4)
+def exact_byte_level(path: str):
+    """``byte_level`` if it gives what the tokenizers library gives for this file, else None.
+
+    It does not know files that add a space first, match special tokens loosely, or have tokens
+    that are neither a byte nor merged from two others.
+    """
+    with open(path, encoding="utf-8") as file:
+        parts = json.load(file)
+    split, decoder, model = parts["pre_tokenizer"] or {}, parts["decoder"] or {}, parts["model"]
+    added, code = parts["added_tokens"], _bytes_of_characters()
+    plain = (split.get("type") == decoder.get("type") == "ByteLevel" and not parts["normalizer"]
+             and not split.get("add_prefix_space") and split.get("use_regex", True) and not model.get("dropout")
+             and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or not t["content"].isascii() for t in added))
+    own = model["vocab"].keys() - {t["content"] for t in added}
+    if not plain or not code.keys() <= own or len(own) != len(code) + len(model["merges"]):
+        return None
+    try:
+        return byte_level(path)
+    except ValueError:
+        return None

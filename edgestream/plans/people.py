@@ -86,7 +86,10 @@ def user_communities(spark, base_dir) -> DataFrame:
 
 
 def vertex_history(spark, base_dir) -> DataFrame:
-    """Every vertex's properties over time, one row for each period in which they stayed the same."""
+    """Every vertex's properties over time, one row for each period in which they stayed the same.
+
+    Periods are found from short digests of the properties, which join the periods once, at the end.
+    """
     shared_dir(spark)
     edges = social.load_edges(spark, base_dir)
     first = snapshots.first_copies(edges.select("edge_id", "record_id"), "edge_id", "record_id", ["record_id"])
@@ -97,7 +100,9 @@ def vertex_history(spark, base_dir) -> DataFrame:
     showings = kept.select("ts_ms", "record_id", F.inline(F.array(shown("src", 0), shown("dst", 1))))
     latest = showings.groupBy("label", "id", "ts_ms").agg(F.max_by("props", F.struct("record_id", "role")).alias("props"))
     content = F.to_json(F.array_sort(F.map_entries("props")))  # equal for equal properties in any order
-    steps = with_previous(latest.withColumn("content", content), ["label", "id"], ["ts_ms"], ["content"])
-    begins = steps.where(F.col("previous").isNull() | ~F.col("content").eqNullSafe(F.col("previous.content")))
-    later = with_previous(begins.select("label", "id", "ts_ms", "props", (-F.col("ts_ms")).alias("back")), ["label", "id"], ["back"], ["ts_ms"], "next")
-    return later.select("label", "id", F.col("ts_ms").alias("valid_from_ms"), F.col("next.ts_ms").alias("valid_to_ms"), "props")
+    latest = latest.select("*", vertex_key(F.col("label"), F.col("id")).alias("vertex"), F.unhex(F.sha2(content, 256)).alias("digest")).checkpoint()
+    steps = with_previous(latest.select("vertex", "ts_ms", "digest"), ["vertex"], ["ts_ms"], ["digest"])
+    begins = steps.where(F.col("previous").isNull() | ~F.col("digest").eqNullSafe(F.col("previous.digest")))
+    later = with_previous(begins.select("vertex", "ts_ms", (-F.col("ts_ms")).alias("back")), ["vertex"], ["back"], ["ts_ms"], "next")
+    return later.join(latest.drop("digest"), ["vertex", "ts_ms"]).select(
+        "label", "id", F.col("ts_ms").alias("valid_from_ms"), F.col("next.ts_ms").alias("valid_to_ms"), "props")

@@ -1,5 +1,6 @@
 """Jobs on users, posts, bikes and stations against plain loops, with chains, circles and very common keys."""
 
+import json
 import random
 from collections import Counter, defaultdict
 
@@ -168,6 +169,22 @@ def distinct_trips(spark, base):
     return list(found.values())
 
 
+def test_vertex_history_orders_no_properties(spark, scratch, monkeypatch):
+    """Texts stay out of the steps that order showings; null and empty labels are different vertices."""
+    def message(ts, label, name, number):  # made-up messages
+        return json.dumps({"id": f"e{number}", "label": "Fans", "timestamp": ts, "source": {"id": "1", "label": label, "name": name},
+                           "target": {"id": "2", "label": "User"}})
+    shown = [(10, None, "a"), (20, None, "a"), (30, None, "b"), (40, None, "a"), (10, "", "a"), (50, "", None)]
+    rows = [(i, message(*x, i)) for i, x in enumerate(shown)]
+    rows.append((9, message(60, None, "c", 0)))  # a retry of the first
+    spark.createDataFrame(rows, "record_id long, value string").write.parquet(f"{scratch}/social_messages.parquet")
+    moved = []
+    monkeypatch.setattr(people, "with_previous", lambda df, *a: moved.extend(df.columns) or with_previous(df, *a))
+    got = {(r.label, r.valid_from_ms, r.valid_to_ms, r.props.get("name")) for r in people.vertex_history(spark, scratch).collect() if r.id == "1"}
+    assert got == {(None, 10, 30, "a"), (None, 30, 40, "b"), (None, 40, None, "a"), ("", 10, 50, "a"), ("", 50, None, None)}
+    assert moved and not {"props", "content"} & {*moved}
+
+
 def test_bike_relocations_and_station_needs(spark, odd_dir):
     base = odd_dir
     rows, bikes, want = distinct_trips(spark, base), {}, set()
